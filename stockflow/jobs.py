@@ -11,8 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow import runtime
 from stockflow.operators import barcodes, changes, history, quality, sketches, stock
-from stockflow.plans import reports
+from stockflow.plans import backfill, daily, reports
+from stockflow.sinks import store as sinks
+from stockflow.sinks import workbooks
 from stockflow.plans.context import DailyContext
 from stockflow.sources import catalogs, snapshots, stock_report
 from stockflow.sources.tables import Inputs
@@ -302,3 +305,97 @@ def top_movers(spark: SparkSession, folder: str, as_of: dt.date | None = None) -
 
 def approx_stock_quantiles(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     return sketches.approx_stock_quantiles(_context(spark, folder, as_of).consolidated)
+
+
+# Sinks, backfills and the daily run --------------------------------------
+
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out or runtime.scratch_path(spark, name)
+
+
+def stage_counts(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    return daily.stage_counts(_context(spark, folder, as_of))
+
+
+def daily_snapshot(master: DataFrame, reference: DataFrame) -> DataFrame:
+    """(codigo, stock) for every master code: the report's reference stock, else 0."""
+    from pyspark.sql import functions as F
+
+    return master.select("codigo").join(reference.select("codigo", "stock_referencial"), "codigo", "left").select(
+        "codigo", F.coalesce("stock_referencial", F.lit(0)).cast("bigint").alias("stock")
+    )
+
+
+def write_daily_snapshot(
+    spark: SparkSession, folder: str, as_of: dt.date | None = None, store: str | None = None
+) -> DataFrame:
+    """Save the day's snapshot twice, first from the day's first report, then the live one.
+
+    The second save finds the day published and changes nothing, so the
+    stored partition is the first run's.
+    """
+    ctx = _context(spark, folder, as_of)
+    store = _out(spark, store, "snapshots")
+    first = stock.reference_stock(ctx.first_lines)
+    sinks.write_daily_snapshot(daily_snapshot(ctx.master, first), store, ctx.as_of)
+    sinks.write_daily_snapshot(daily_snapshot(ctx.master, ctx.live_reference), store, ctx.as_of)
+    from pyspark.sql import functions as F
+
+    return sinks.read_snapshot_store(spark, store).where(F.col("snapshot_date") == F.lit(ctx.as_of))
+
+
+def backfill_snapshots(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Rebuild the snapshot history from every stored report and publish it by day."""
+    i = Inputs(spark, folder)
+    rebuilt = backfill.backfill_snapshots(i.stock_rows, catalogs.product_master_clean(i.master))
+    store = _out(spark, store, "backfill")
+    backfill.write_backfill(rebuilt, store)
+    return spark.read.parquet(store).select("snapshot_date", "codigo", "stock", "report_id")
+
+
+def consolidate_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Headline figures for every capture day, written one partition per day."""
+    i = Inputs(spark, folder)
+    days = backfill.consolidate_backfill(
+        i.stock_rows, catalogs.product_master_clean(i.master), snapshots.scan_snapshots(i.snapshot_entries)
+    )
+    out = _out(spark, out, "consolidated-days")
+    backfill.write_consolidated_days(days, out)
+    return spark.read.parquet(out).select("as_of", "codigo", "stock_referencial", "stock_ayer", "stock_hace_una_semana")
+
+
+def stock_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day linear-trend forecast from snapshot files and report-rebuilt days."""
+    i = Inputs(spark, folder)
+    rebuilt = backfill.backfill_snapshots(i.stock_rows, catalogs.product_master_clean(i.master))
+    combined = backfill.combined_history(snapshots.scan_snapshots(i.snapshot_entries), rebuilt)
+    return history.stock_forecast(combined)
+
+
+def export_workbooks(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Write the line report as one workbook per line; returns the manifest."""
+    from pyspark.sql import functions as F
+
+    from stockflow.functions.naming import sheet_name, table_name
+
+    ctx = _context(spark, folder, as_of)
+    table = reports.line_report(ctx.consolidated, ctx.catalog, ctx.lines)
+    return workbooks.export_workbooks(
+        table.withColumn("_sheet", sheet_name("linea")).withColumn("_table", table_name("linea")),
+        _out(spark, out, "workbooks"),
+        "linea",
+        ["orden_reporte"],
+        list(reports.LINE_REPORT_LABELS),
+        labels=list(reports.LINE_REPORT_LABELS.values()),
+        widths=reports.column_widths(table),
+        sheet_col="_sheet",
+        table_col="_table",
+    ).withColumn("archivo", F.regexp_extract("archivo", r"([^/]+)$", 1))
+
+
+def daily_run(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """The whole daily job into `out` (fresh scratch folder by default); one row per output."""
+    ctx = _context(spark, folder, as_of)
+    outcomes = daily.daily_run(ctx, _out(spark, out, "daily"))
+    return daily.summary_frame(spark, outcomes)

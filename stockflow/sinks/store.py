@@ -50,24 +50,32 @@ def partition_path(store: str, column: str, value) -> str:
     return f"{store.rstrip('/')}/{column}={value}"
 
 
-def publish_partition(df: DataFrame, store: str, column: str, value) -> bool:
-    """Write `df` as the `column=value` partition of `store`, once.
+def publish_written(spark: SparkSession, write, store: str, column: str, value) -> bool:
+    """Publish the `column=value` partition of `store` once, from `write(staging)`.
 
-    Returns False, writing nothing visible, when the partition already
-    exists. The frame must not contain `column`.
+    `write` writes the partition's files into the staging folder it is
+    given. Returns False, writing nothing visible, when the partition
+    already exists.
     """
-    spark = df.sparkSession
     target = partition_path(store, column, value)
     if exists(spark, target):
         return False
     staging = f"{store.rstrip('/')}/{STAGING}/{column}={value}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    write(staging)
     if _rename(spark, staging, target):
         return True
     _delete_own(spark, staging)
     return False
 
 
+def publish_partition(df: DataFrame, store: str, column: str, value) -> bool:
+    """Write `df` as the `column=value` partition of `store`, once.
+
+    The frame must not contain `column`.
+    """
+    return publish_written(df.sparkSession, lambda staging: df.write.mode("errorifexists").parquet(staging), store, column, value)
+
+
 def publish_partitions(df: DataFrame, store: str, column: str) -> list:
     """Write every `column` value of `df` as a partition, skipping existing ones.
 

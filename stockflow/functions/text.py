@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() sees it: ASCII blanks, the
-# separator categories (U+00A0, U+2000..U+200A, U+3000, line and paragraph
-# separators), NEL and the ASCII file/group/record/unit separators.
+# Unicode white space as Python's str.strip() sees it: ASCII blanks and
+# line breaks, the file/group/record/unit separators, NEL, no-break space,
+# the Unicode space separators, and the line and paragraph separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression class, for splitting on white space.
 WHITESPACE_CLASS = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}]"
-_EDGE_BLANKS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A lenient decimal: optional sign, digits with an optional fraction (or a
 # leading point), optional exponent. Anything else, such as '1,234', '12d',
@@ -34,8 +39,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_BLANKS, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    Built-in `btrim` with the explicit character set: no regular expression
+    per value, and it stays inside generated code.
+    """
+    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_code(c: Column | str) -> Column:
@@ -49,20 +58,35 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
+def is_number_trimmed(t: Column) -> Column:
+    """True when already-trimmed text parses as a finite number (null is false)."""
+    return F.coalesce(t.rlike(NUMBER_PATTERN) & (F.abs(t.try_cast("double")) < F.lit(_INFINITY)), F.lit(False))
+
+
 def is_number(c: Column | str) -> Column:
     """True when the trimmed text parses as a finite number (null is false)."""
-    t = strip_text(c)
-    parsed = t.try_cast("double")
-    return F.coalesce(
-        t.rlike(NUMBER_PATTERN) & (F.abs(parsed) < F.lit(_INFINITY)), F.lit(False)
-    )
+    return is_number_trimmed(strip_text(c))
+
+
+def number_from_trimmed(t: Column, default: float | None = 0.0) -> Column:
+    """NUMBER of already-trimmed text: the finite double it spells, else `default`."""
+    parsed = F.when(is_number_trimmed(t), t.try_cast("double"))
+    return parsed if default is None else F.coalesce(parsed, F.lit(float(default)))
+
+
+def parse_number(t: Column) -> Column:
+    """Already-trimmed text that looks like a number, as a double (may be infinite)."""
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def finite_or(x: Column, default: float = 0.0) -> Column:
+    """`x` when it is a finite double, else `default`."""
+    return F.coalesce(F.when(F.abs(x) < F.lit(_INFINITY), x), F.lit(float(default)))
 
 
 def to_number(c: Column | str, default: float | None = 0.0) -> Column:
     """Lenient DOUBLE parse; junk, null and non-finite values become `default`."""
-    t = strip_text(c)
-    parsed = F.when(is_number(c), t.try_cast("double"))
-    return parsed if default is None else F.coalesce(parsed, F.lit(float(default)))
+    return number_from_trimmed(strip_text(c), default)
 
 
 def truncate(c: Column | str) -> Column:

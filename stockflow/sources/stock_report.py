@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.text import is_number, normalize_code, strip_text, to_number
+from stockflow.functions.text import finite_or, is_number, normalize_code, parse_number, strip_text
 
 QUANTITIES = ("stock_total", "predespacho", "disponible")
 LINE_KEY = ("report_id", "sheet_row")
@@ -35,20 +35,23 @@ def has_key(codigo: Column, almacen: Column) -> Column:
 def typed_lines(rows: DataFrame) -> DataFrame:
     """Clean and type every line that has a key; exact repeats are not removed.
 
-    Aggregations that pick "the first line" are insensitive to exact repeats,
-    so they start from here and avoid a de-duplication shuffle.
+    Text is trimmed in one projection, matched and cast in the next, and
+    checked for finiteness in a third, so each step runs once per value. Aggregations that pick "the first line" are
+    insensitive to exact repeats, so they start from here and avoid a
+    de-duplication shuffle.
     """
-    codigo = normalize_code("codigo")
-    almacen = strip_text("almacen")
-    return rows.select(
+    trimmed = rows.select(
         "report_id",
         "sheet_row",
         "captured_at",
         "landed_at",
-        codigo.alias("codigo"),
-        almacen.alias("almacen"),
-        *[to_number(q).alias(q) for q in QUANTITIES],
+        F.replace(strip_text("codigo"), F.lit(" "), F.lit("")).alias("codigo"),
+        strip_text("almacen").alias("almacen"),
+        *[strip_text(q).alias(q) for q in QUANTITIES],
     ).where(has_key(F.col("codigo"), F.col("almacen")))
+    keep = ["report_id", "sheet_row", "captured_at", "landed_at", "codigo", "almacen"]
+    parsed = trimmed.select(*keep, *[parse_number(F.col(q)).alias(q) for q in QUANTITIES])
+    return parsed.select(*keep, *[finite_or(F.col(q)).alias(q) for q in QUANTITIES])
 
 
 def stock_report_long(rows: DataFrame) -> DataFrame:

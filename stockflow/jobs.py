@@ -210,24 +210,33 @@ def snapshot_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.snapshot_calendar(Inputs(spark, folder).snapshot_entries)
 
 
+def _series(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-day history, materialized once in the checkpoint folder.
+
+    History jobs read the calendar of dates first and the series after; the
+    checkpoint keeps both from re-reading and re-parsing the snapshot files.
+    """
+    return runtime.cut_lineage(snapshots.history_series(_history(spark, folder)))
+
+
 def history_series(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.history_series(_history(spark, folder))
 
 
 def stock_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return history.stock_trend(snapshots.history_series(_history(spark, folder)), TREND_POINTS)
+    return history.stock_trend(_series(spark, folder), TREND_POINTS)
 
 
 def stockout_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    return history.stockout_streaks(snapshots.history_series(_history(spark, folder)))
+    return history.stockout_streaks(_series(spark, folder))
 
 
 def days_since_last_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return history.days_since_last_stock(snapshots.history_series(_history(spark, folder)))
+    return history.days_since_last_stock(_series(spark, folder))
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return history.history_gaps(snapshots.history_series(_history(spark, folder)))
+    return history.history_gaps(_series(spark, folder))
 
 
 def stock_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +245,10 @@ def stock_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_report(spark: SparkSession, folder: str) -> DataFrame:
     ctx = _context(spark, folder, None)
-    return history.history_report(snapshots.history_series(ctx.history), ctx.general, ctx.master, TREND_POINTS)
+    general_series = runtime.cut_lineage(
+        snapshots.history_series(ctx.history).join(ctx.general, "codigo", "left_semi")
+    )
+    return history.history_report(general_series, ctx.general, ctx.master, TREND_POINTS)
 
 
 # Consolidated table and its reports --------------------------------------

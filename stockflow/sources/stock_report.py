@@ -55,13 +55,18 @@ def typed_lines(rows: DataFrame) -> DataFrame:
 
 
 def stock_report_long(rows: DataFrame) -> DataFrame:
-    """One typed row per distinct report line with a code and a warehouse."""
-    return typed_lines(rows).dropDuplicates(list(LINE_KEY)).select(*LONG_COLUMNS)
+    """One typed row per distinct report line with a code and a warehouse.
+
+    Lines sharing (report_id, sheet_row) are exact copies of one another, so
+    a whole-row `distinct` removes them; unlike a keyed de-duplication it
+    plans as a hash aggregation, not a sort.
+    """
+    return typed_lines(rows).select(*LONG_COLUMNS).distinct()
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """Raw lines with exact repeats (a second delivery) counted once."""
-    return rows.dropDuplicates(list(LINE_KEY))
+    return rows.distinct()
 
 
 def line_problems(rows: DataFrame) -> DataFrame:

@@ -411,3 +411,8 @@ def daily_run(spark: SparkSession, folder: str, as_of: dt.date | None = None, ou
     ctx = _context(spark, folder, as_of)
     outcomes = daily.daily_run(ctx, _out(spark, out, "daily"))
     return daily.summary_frame(spark, outcomes)
+
+
+def catalog_master_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return quality.catalog_master_mismatch(i.general, i.special, catalogs.product_master_clean(i.master))

@@ -224,3 +224,52 @@ def master_profile(raw_master: DataFrame) -> DataFrame:
     return one.select(F.col("_filas").alias("filas"), F.explode(per_column).alias("p")).select(
         "p.columna", "filas", "p.nulos", "p.vacios", "p.invalidos", "p.max_largo"
     )
+
+
+def catalog_master_mismatch(general: DataFrame, special: DataFrame, master: DataFrame) -> DataFrame:
+    """Catalog rows whose hand-typed name or line disagrees with the master.
+
+    The master's values win in every report, so a disagreeing catalog cell is
+    silently ignored; this lists them for the people who keep the catalogs.
+    Values compare after trimming, case-sensitively; empty catalog cells are
+    not disagreements. Only codes known to the master are checked.
+    """
+
+    def cells(raw: DataFrame, source: str) -> DataFrame:
+        present = [c for c in ("nombre", "linea") if c in raw.columns]
+        if not present:
+            return None
+        pairs = F.array(*[F.struct(F.lit(c).alias("campo"), strip_text(c).alias("catalogo")) for c in present])
+        return raw.select(
+            F.lit(source).alias("source"),
+            F.col("src_row").cast("bigint").alias("src_row"),
+            normalize_code("codigo").alias("codigo"),
+            F.explode(pairs).alias("_c"),
+        ).select("source", "src_row", "codigo", "_c.campo", "_c.catalogo")
+
+    parts = [p for p in (cells(general, "general"), cells(special, "special")) if p is not None]
+    if not parts:
+        return master.select(
+            F.lit(None).cast("string").alias("source"),
+            F.lit(None).cast("bigint").alias("src_row"),
+            "codigo",
+            F.lit(None).cast("string").alias("campo"),
+            F.lit(None).cast("string").alias("catalogo"),
+            F.lit(None).cast("string").alias("maestro"),
+        ).limit(0)
+    catalog = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = master.select(
+        "codigo",
+        F.explode(
+            F.array(
+                F.struct(F.lit("nombre").alias("campo"), strip_text("nombre").alias("maestro")),
+                F.struct(F.lit("linea").alias("campo"), F.col("linea").alias("maestro")),
+            )
+        ).alias("_m"),
+    ).select("codigo", "_m.campo", "_m.maestro")
+    return (
+        catalog.where(F.coalesce(F.col("catalogo"), F.lit("")) != "")
+        .join(values, ["codigo", "campo"])
+        .where(~F.col("catalogo").eqNullSafe(F.col("maestro")))
+        .select("source", "src_row", "codigo", "campo", "catalogo", "maestro")
+    )

@@ -93,3 +93,18 @@ MASTER_PROFILE_SQL = "\nUNION ALL\n".join(
        coalesce(max(length({c})), 0) AS max_largo FROM product_master"""
     for c in _PROFILE_COLUMNS
 )
+
+CATALOG_MASTER_MISMATCH_SQL = with_ctes(MASTER_CTE) + f"""
+, cells AS (
+  SELECT 'general' AS source, src_row, {code('codigo')} AS codigo, 'nombre' AS campo, {trim('nombre')} AS catalogo FROM general_catalog
+  UNION ALL SELECT 'general', src_row, {code('codigo')}, 'linea', {trim('linea')} FROM general_catalog
+  UNION ALL SELECT 'special', src_row, {code('codigo')}, 'nombre', {trim('nombre')} FROM special_catalog
+  UNION ALL SELECT 'special', src_row, {code('codigo')}, 'linea', {trim('linea')} FROM special_catalog
+),
+vals AS (
+  SELECT codigo, 'nombre' AS campo, {trim('nombre')} AS maestro FROM master
+  UNION ALL SELECT codigo, 'linea', linea FROM master
+)
+SELECT c.source, c.src_row, c.codigo, c.campo, c.catalogo, v.maestro
+FROM cells c JOIN vals v USING (codigo, campo)
+WHERE coalesce(c.catalogo, '') <> '' AND c.catalogo IS DISTINCT FROM v.maestro"""

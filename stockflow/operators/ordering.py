@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.runtime import cut_lineage
+
 
 def _slice_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -30,11 +32,14 @@ def sequence_number(
 
     `order` must be a total order within a group (add a unique tie-breaker).
     Group columns must not be null. The slice count is explicit so adaptive
-    execution never re-slices the range exchange between its two readers.
+    execution never merges slices.
     """
     n_slices = slices or _slice_count(df)
     keys = [*groups, *order]
-    ranged = df.repartitionByRange(n_slices, *keys).withColumn("_slice", F.spark_partition_id())
+    # The slice of each row is materialized once: the count table and the
+    # numbering must see the same slices, and two range exchanges over a
+    # shuffled input could sample different boundaries.
+    ranged = cut_lineage(df.repartitionByRange(n_slices, *keys).withColumn("_slice", F.spark_partition_id()))
     counts = ranged.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

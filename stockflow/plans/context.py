@@ -21,6 +21,10 @@ from stockflow.sources.stock_report import typed_lines
 from stockflow.sources.tables import Inputs
 
 
+# Upper bound on the warehouses of one report, which become literal columns.
+MAX_WAREHOUSES = 10_000
+
+
 class DailyContext:
     """Cleaned inputs and the consolidated table for the run date `as_of`."""
 
@@ -83,7 +87,13 @@ class DailyContext:
         return consolidate(self.master, self.catalog, self.live_reference, self.history, self.as_of, self.previous)
 
     def warehouses(self) -> list[str]:
-        """Warehouses of the live report, sorted; a short list, collected once."""
+        """Warehouses of the live report, sorted; a short list, collected once.
+
+        The list becomes literal columns and map keys, so its size is checked.
+        """
         if not hasattr(self, "_warehouses"):
-            self._warehouses = sorted(r[0] for r in self.live_stock.select("almacen").distinct().collect())
+            names = self.live_stock.select("almacen").distinct().limit(MAX_WAREHOUSES + 1).collect()
+            if len(names) > MAX_WAREHOUSES:
+                raise ValueError(f"the live report lists more than {MAX_WAREHOUSES} warehouses")
+            self._warehouses = sorted(r[0] for r in names)
         return self._warehouses

@@ -9,7 +9,7 @@ from stockflow.functions.text import clean_barcode, normalize_code, strip_text,
 from stockflow.operators.ordering import first_by_key, sequence_number
 
 REQUIRED_MASTER_COLUMNS = ("codigo", "nombre", "linea")
-DROPPED_MASTER_COLUMNS = ("flg_inactivo", "flg_descontinuado")
+DROPPED_MASTER_COLUMNS = ("flg_inactivo", "flg_descontinuado", "FLG_INACTIVO", "FLG_DESCONTINUADO")
 SPECIAL_LINE = "ESPECIALES"
 
 
@@ -54,13 +54,6 @@ def product_master_clean(raw: DataFrame) -> DataFrame:
     return first_by_key(cleaned, ["codigo"], "src_row", fixed[1:] + passthrough)
 
 
-def master_rows(raw: DataFrame) -> DataFrame:
-    """Every master row with its cleaned code (empty codes dropped), repeats kept."""
-    return raw.withColumn("codigo_raw", F.col("codigo")).withColumn("codigo", normalize_code("codigo")).where(
-        F.col("codigo") != ""
-    )
-
-
 def _catalog_rows(raw: DataFrame, source: str) -> DataFrame:
     cols = set(raw.columns)
     orden = to_integer("orden", 0) if "orden" in cols else F.lit(0).cast("bigint")

@@ -2,35 +2,69 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.naming import format_size
 
+LISTING_SCHEMA = "path string, name string, size bigint, actualizado timestamp"
+
 
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The file system's fully qualified spelling of `folder`."""
+def _filesystem(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
+    return fs, fs.makeQualified(p)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, name, size, actualizado) of every file under `folder`, recursively.
+
+    The listing is file-system metadata, as Spark's own file index gathers
+    it; names starting with '_' or '.' (job markers, checksums, staging)
+    are left out. Empty files are kept.
+    """
+    fs, root = _filesystem(spark, folder)
+    prefix = root.toString().rstrip("/") + "/"
+    rows = []
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            path = status.getPath().toString()
+            name = path[len(prefix):] if path.startswith(prefix) else status.getPath().getName()
+            if any(part.startswith(("_", ".")) for part in name.split("/")):
+                continue
+            updated = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, tz=dt.timezone.utc)
+            rows.append((path, name, int(status.getLen()), updated))
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
 def file_manifest(spark: SparkSession, folder: str, checksums: bool = True) -> DataFrame:
-    """One row per file under `folder`, recursively (hidden files excluded).
+    """One row per stored file under `folder`: name, size, readable size, time, MD5.
 
-    Files are listed and read by Spark's `binaryFile` source on the
-    executors; the MD5 is computed there, so no content reaches the driver.
+    File contents are read by Spark's `binaryFile` source and hashed on the
+    executors, so no content reaches the driver. That source skips empty
+    files, which get the MD5 of empty content.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    prefix = qualified(spark, folder) + "/"
-    name = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(
-        F.col("path")
-    )
-    return files.select(
-        name.alias("name"),
-        F.col("length").alias("size"),
-        format_size("length").alias("tamano"),
-        F.col("modificationTime").alias("actualizado"),
-        (F.md5("content") if checksums else F.lit(None).cast("string")).alias("md5"),
+    listing = list_files(spark, folder)
+    if checksums:
+        hashed = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(folder)
+            .select("path", F.md5("content").alias("md5"))
+        )
+        listing = listing.join(hashed, "path", "left")
+        md5 = F.when(F.col("size") == 0, F.md5(F.lit(b""))).otherwise(F.col("md5"))
+    else:
+        md5 = F.lit(None).cast("string")
+    return listing.select(
+        "name",
+        "size",
+        format_size("size").alias("tamano"),
+        "actualizado",
+        md5.alias("md5"),
     )

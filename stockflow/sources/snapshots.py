@@ -87,3 +87,27 @@ def snapshot_calendar(entries: DataFrame) -> DataFrame:
         "entradas",
         "codigos",
     )
+
+
+def read_snapshot_files(spark, path: str) -> DataFrame:
+    """Entries (file_name, codigo, stock) of the JSON snapshot files under `path`.
+
+    Each file is one JSON object of code to stock. Files are read whole, one
+    per row, and parsed on the executors into a map of variants, so every
+    value keeps its JSON text (`17`, `17.7`, `"17"`, `null`). A file that is
+    not valid JSON yields no entries. The result feeds `scan_snapshots`.
+    """
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", "true").text(path)
+    entries = F.from_json("value", "map<string,variant>")
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"), F.explode(entries).alias("codigo", "_v")
+    ).select("file_name", "codigo", F.coalesce(F.to_json("_v"), F.lit("null")).alias("stock"))
+
+
+def read_previous_stock_file(spark, path: str) -> DataFrame:
+    """Entries (codigo, stock) of the previous run's JSON file; empty if it is missing or broken."""
+    from stockflow.sinks.store import exists
+
+    if not exists(spark, path):
+        return spark.createDataFrame([], "codigo string, stock string")
+    return read_snapshot_files(spark, path).select("codigo", "stock")

@@ -17,7 +17,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session names none (a local test run), a fresh temporary folder
     is set as the checkpoint directory, so reliable checkpoints still work.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session has no local context; its server owns checkpoints.
+        return spark.conf.get("spark.checkpoint.dir", "")
     current = sc.getCheckpointDir()
     if current:
         return current

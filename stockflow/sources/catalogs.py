@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import clean_barcode, normalize_code, strip_text, to_integer, to_number
@@ -103,7 +103,8 @@ def active_lines(lines: DataFrame) -> DataFrame:
     """Ordered product lines to report: trimmed, without ESPECIALES, each once.
 
     `posicion` numbers lines by the first position at which each appears.
-    Comparison is case-sensitive.
+    Comparison is case-sensitive. The list of distinct lines is short (it
+    names the reports to produce), so it is numbered with one plain window.
     """
     trimmed = lines.select(strip_text("linea").alias("linea"), F.col("src_row").cast("bigint").alias("src_row"))
     firsts = (
@@ -111,4 +112,5 @@ def active_lines(lines: DataFrame) -> DataFrame:
         .groupBy("linea")
         .agg(F.min("src_row").alias("_first"))
     )
-    return sequence_number(firsts, ["_first", "linea"], name="posicion").select("linea", "posicion")
+    order = Window.orderBy("_first", "linea")
+    return firsts.select("linea", F.row_number().over(order).cast("bigint").alias("posicion"))

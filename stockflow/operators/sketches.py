@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.runtime import cut_lineage
+
 # 2^63, to map a 64-bit hash onto [0, 1).
 _HASH_SPAN = float(2**63)
 
@@ -49,10 +51,12 @@ def heavy_hitter_codes(long: DataFrame, support: float = 0.01) -> DataFrame:
     """Codes holding at least `support` of all report lines, with their share.
 
     Counts are exact: a partially aggregated count per code is as cheap as a
-    sketch here, since each map task emits one row per code it saw.
+    sketch here, since each map task emits one row per code it saw. The
+    per-code counts are checkpointed once; the total is summed from them, so
+    the lines are read a single time.
     """
-    per_code = long.groupBy("codigo").agg(F.count(F.lit(1)).alias("lineas_aprox"))
-    total = long.count()
+    per_code = cut_lineage(long.groupBy("codigo").agg(F.count(F.lit(1)).alias("lineas_aprox")))
+    total = per_code.agg(F.sum("lineas_aprox")).first()[0] or 0
     return per_code.where(F.col("lineas_aprox") >= F.lit(support * total)).select(
         "codigo", "lineas_aprox", (F.col("lineas_aprox") / F.lit(float(max(total, 1)))).alias("share")
     )

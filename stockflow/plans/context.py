@@ -11,12 +11,13 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow import REFERENCE_WAREHOUSE
 from stockflow.operators.consolidate import consolidate
 from stockflow.operators.stock import live_report_lines, reference_stock, report_lines, warehouse_stock
 from stockflow.sources.catalogs import active_lines, general_codes, merged_catalog, product_master_clean
-from stockflow.sources.snapshots import previous_stock_clean, scan_snapshots
+from stockflow.sources.snapshots import previous_stock_clean, scan_snapshots, snapshot_file_name
 from stockflow.sources.stock_report import typed_lines
 from stockflow.sources.tables import Inputs
 
@@ -62,6 +63,21 @@ class DailyContext:
     def history(self) -> DataFrame:
         return self._history if self._history is not None else scan_snapshots(self.inputs.snapshot_entries)
 
+    @cached_property
+    def recent_history(self) -> DataFrame:
+        """History of the two days the consolidation looks up (yesterday, a week ago).
+
+        A valid snapshot file's name is fixed by its date, so the lookup is a
+        filter on `file_name` that reaches the Parquet scan instead of
+        reading every day's entries.
+        """
+        if self._history is not None:
+            return self._history
+        days = [self.as_of - dt.timedelta(days=1), self.as_of - dt.timedelta(days=7)]
+        names = [snapshot_file_name(d) for d in days]
+        entries = self.inputs.snapshot_entries.where(F.col("file_name").isin(names))
+        return scan_snapshots(entries)
+
     @cached_property
     def previous(self) -> DataFrame:
         return previous_stock_clean(self.inputs.previous)
@@ -84,7 +100,9 @@ class DailyContext:
 
     @cached_property
     def consolidated(self) -> DataFrame:
-        return consolidate(self.master, self.catalog, self.live_reference, self.history, self.as_of, self.previous)
+        return consolidate(
+            self.master, self.catalog, self.live_reference, self.recent_history, self.as_of, self.previous
+        )
 
     def warehouses(self) -> list[str]:
         """Warehouses of the live report, sorted; a short list, collected once.

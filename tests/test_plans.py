@@ -34,6 +34,11 @@ def test_no_python_in_core_plans(spark, data_dir, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_history_lookup_reaches_the_scan(spark, data_dir):
+    plan = plan_of(jobs.consolidate_stock(spark, str(data_dir / "sf0.001")))
+    assert "PushedFilters: [In(file_name, [stock_snapshot_2024-02-23.json,stock_snapshot_2024-02-29.json])" in plan
+
+
 def test_live_report_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(jobs.consolidate_stock(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(captured_at), GreaterThanOrEqual(captured_at" in plan

@@ -45,7 +45,7 @@ def report_summary(rows: DataFrame, stock: DataFrame, reference: DataFrame) -> D
     same rows; products and warehouses are counted from them instead of with
     distinct counts over the lines.
     """
-    lines = distinct_lines(rows)
+    lines = distinct_lines(rows, ["captured_at", "codigo", "almacen", *QUANTITIES])
     kept = has_key(normalize_code("codigo"), strip_text("almacen"))
     junk = sum(F.when(~is_number(q), 1).otherwise(0) for q in QUANTITIES)
     per_line = lines.groupBy("report_id").agg(
@@ -168,7 +168,7 @@ def code_spelling_audit(
 
     Report lines count once per (report_id, sheet_row). Case is not folded.
     """
-    lines = distinct_lines(rows)
+    lines = distinct_lines(rows, ["codigo", "almacen"])
     raw_codes = (
         lines.select(F.col("codigo").alias("raw"))
         .unionByName(master.select(F.col("codigo").alias("raw")))

@@ -64,9 +64,17 @@ def stock_report_long(rows: DataFrame) -> DataFrame:
     return typed_lines(rows).select(*LONG_COLUMNS).distinct()
 
 
-def distinct_lines(rows: DataFrame) -> DataFrame:
-    """Raw lines with exact repeats (a second delivery) counted once."""
-    return rows.distinct()
+def distinct_lines(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw lines with exact repeats (a second delivery) counted once.
+
+    A `distinct` keeps every column it sees in its shuffle, so callers name
+    the columns they need and the rest (such as long product names) never
+    leave the scan. Copies share their key and every other value, so
+    de-duplicating the narrower rows keeps exactly one row per line.
+    """
+    if columns is None:
+        return rows.distinct()
+    return rows.select(*dict.fromkeys([*LINE_KEY, *columns])).distinct()
 
 
 def line_problems(rows: DataFrame) -> DataFrame:
@@ -89,7 +97,7 @@ def line_problems(rows: DataFrame) -> DataFrame:
 def stock_line_quarantine(rows: DataFrame) -> DataFrame:
     """Distinct raw lines that cannot be used as they are, with the reasons."""
     return (
-        line_problems(distinct_lines(rows))
+        line_problems(distinct_lines(rows, ["codigo", "almacen", *QUANTITIES]))
         .where(F.col("reason").isNotNull())
         .select("report_id", "sheet_row", "codigo", "almacen", *QUANTITIES, "reason")
     )

@@ -14,8 +14,9 @@ log = logging.getLogger(__name__)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
-    When the session names none (a local test run), a fresh temporary folder
-    is set as the checkpoint directory, so reliable checkpoints still work.
+    Only a session on one machine may leave it unset: a fresh temporary folder
+    is then used. On a cluster every executor would write to its own disk, so
+    a missing setting is an error there.
     """
     try:
         sc = spark.sparkContext
@@ -27,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="stockflow-checkpoints-")
         log.warning("spark.checkpoint.dir is unset; using %s", configured)
     sc.setCheckpointDir(configured)
@@ -38,6 +41,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet to the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the table that is read has known sizes, so joins with
+    small ones are planned as broadcasts, and only the needed columns are read.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize `df` to the shared checkpoint folder and truncate its plan."""
     checkpoint_root(df.sparkSession)

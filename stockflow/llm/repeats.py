@@ -33,8 +33,10 @@ from stockflow.llm.words import utf8_rows
 #: Slots of the histogram of first words: a fixed number, whatever the vocabulary.
 SLOTS = 1 << 16
 #: Suffixes in a group, and words that a task gathers before it sends them to their groups.
-GROUP_SUFFIXES = 1 << 21
-WORDS_AT_ONCE = 1 << 22
+GROUP_SUFFIXES = 1 << 20
+WORDS_AT_ONCE = 1 << 20
+#: Distinct words whose hashes a task remembers.
+REMEMBERED = 1 << 18
 #: Bytes of text that are cut together.
 CUT_BYTES = 1 << 24
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,7 +47,7 @@ class WordHashes(dict):
     """The hash of each word, computed once; emptied when it holds very many words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,42 +42,56 @@ class UnsafeCut(Exception):
 
 
 class WordIds(dict):
-    """The ids of each word with the space before it, as little-endian 32-bit integers.
+    """The ids of each word with the white space before it, as little-endian 32-bit integers.
 
-    Byte-level tokenizers never join a character with the space that follows
-    it, so a text may be cut there and each distinct word be encoded once. A
-    word of letters needs no further cutting and goes to the model directly.
+    Byte-level tokenizers never join a character with the white space that
+    follows it, so a text may be cut there and each distinct word be encoded
+    once. `lead` is a space, which belongs to the word's first token, or a line
+    feed, which is a token. Letters, a final period or comma, and a line feed
+    are cut here; words with anything else go to the tokenizer as a whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, lead: str = " "):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
         self.model_text = {byte: character for character, byte in byte_of_character().items()}
+        self.marks = {mark: self.ids_of(mark) for mark in ".,\n"}
+        self.lines = self if lead == "\n" else WordIds(tokenizer, "\n")
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[-1].isspace():
             raise UnsafeCut
         if len(self) >= REMEMBERED:
             self.clear()
-        letters = word if word.isalpha() else word[:-1]
-        end = word[len(letters) :]
-        if letters.isalpha() and end in ("", ".", ","):
-            ids = [t.id for t in self.model.tokenize((" " + letters).encode().decode("latin-1").translate(self.model_text))]
-            ids += [t.id for t in self.model.tokenize(end)] if end else []
+        before, _, after = word.partition("\n")
+        if word.isalpha():
+            data = self.ids_of(" " + word) if self.lead == " " else self.marks["\n"] + self.ids_of(word)
+        elif word[-1] in ".," and word[:-1].isalpha():
+            data = self[word[:-1]] + self.marks[word[-1]]
+        elif before and after and not before[-1].isspace() and not after[0].isspace():
+            data = self[before] + self.lines[after]
         else:
-            ids = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self[word] = data = np.array(ids, "<u4").tobytes()
+            data = array("I", self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
+        self[word] = data
         return data
 
+    def ids_of(self, piece: str) -> bytes:
+        """The ids of a text that the tokenizer doesn't cut before it asks its model."""
+        if piece.isascii() and piece != "\n":
+            visible = piece.replace(" ", self.model_text[0x20])
+        else:
+            visible = piece.encode().decode("latin-1").translate(self.model_text)
+        return array("I", [t.id for t in self.model.tokenize(visible)]).tobytes()
+
     def of_text(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:
             if first and first[-1].isspace():
                 raise UnsafeCut
             head = self.tokenizer.encode(first, add_special_tokens=False).ids
-            return np.array(head, "<u4").tobytes() + b"".join(map(self.__getitem__, rest))
+            return array("I", head).tobytes() + b"".join(map(self.__getitem__, rest))
         except UnsafeCut:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class PlaneWriter:

@@ -30,7 +30,7 @@ def test_documents_are_found_at_their_ids(documents, tokenizer_path, tmp_path):
     assert rows == expected
 
 
-@pytest.mark.parametrize("text", ["", " ", "a", " a  b", "a \n b\t c ", "It's we'll 12 34,5. (x) --", "naïve. café, 東京 ", "end <|endoftext|> of", " a  b\x1c c", "Word.\nNext, 'tis"])
+@pytest.mark.parametrize("text", ["", " ", "a", " a  b", "a \n b\t c ", "It's we'll 12 34,5. (x) --", "naïve. café, 東京 ", "end <|endoftext|> of", " a  b\x1c c", "Word.\nNext, 'tis", "a b.\nC\nd, e\n\nf g\n h <|endoftext|>\nx é.\né"])
 def test_cut_texts_have_the_same_ids(text, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     ids = np.frombuffer(token_planes.WordIds(tokenizer).of_text(text), "<u4").tolist()

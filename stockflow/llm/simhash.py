@@ -70,13 +70,9 @@ def signed(mask: int) -> int:
 
 def candidate_groups(values: DataFrame, max_bits: int, group_rows: int) -> DataFrame:
     """(fingerprint, mask, shared): fingerprints that agree on the bits of a mask, in groups of bounded size."""
-    spark = values.sparkSession
-    masks, ready = [0], None
-    rows = values.select("fingerprint", F.lit(0).cast("bigint").alias("mask"))
+    masks, ready = narrower_masks(0, max_bits), None
+    rows = values.select("fingerprint", F.explode(F.array(*[F.lit(signed(m)) for m in masks])).alias("mask"))
     while True:
-        narrower = {m: narrower_masks(m, max_bits) for m in masks}
-        table = spark.createDataFrame([(signed(m), [signed(x) for x in new]) for m, new in narrower.items()], "mask bigint, _narrower array<bigint>")
-        rows = rows.join(F.broadcast(table), "mask").select("fingerprint", F.explode("_narrower").alias("mask"))
         rows = rows.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = rows.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("_rows"))
         large = stored(sizes.where(F.col("_rows") > group_rows).drop("_rows"), "large-groups")
@@ -84,7 +80,11 @@ def candidate_groups(values: DataFrame, max_bits: int, group_rows: int) -> DataF
             return rows if ready is None else ready.unionByName(rows)
         small = rows.join(large, ["mask", "shared"], "left_anti")
         ready = small if ready is None else ready.unionByName(small)
-        rows = stored(rows.join(large, ["mask", "shared"], "left_semi").drop("shared"), "large-group-rows")
+        narrower = {m: narrower_masks(m, max_bits) for m in masks}
+        table = [(signed(m), [signed(x) for x in new]) for m, new in narrower.items()]
+        table = values.sparkSession.createDataFrame(table, "mask bigint, _narrower array<bigint>")
+        rows = rows.join(large, ["mask", "shared"], "left_semi").join(F.broadcast(table), "mask")
+        rows = stored(rows.select("fingerprint", F.explode("_narrower").alias("mask")), "large-group-rows")
         masks = sorted({m for new in narrower.values() for m in new})
 
 

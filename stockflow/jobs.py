@@ -406,10 +406,15 @@ def export_workbooks(spark: SparkSession, folder: str, as_of: dt.date | None = N
     ).withColumn("archivo", F.regexp_extract("archivo", r"([^/]+)$", 1))
 
 
-def daily_run(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
-    """The whole daily job into `out` (fresh scratch folder by default); one row per output."""
+def daily_run(
+    spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None, store: str | None = None
+) -> DataFrame:
+    """The whole daily job into `out` (fresh scratch folder by default); one row per output.
+
+    `store` is the snapshot store that all days share, `<out>/snapshots` by default.
+    """
     ctx = _context(spark, folder, as_of)
-    outcomes = daily.daily_run(ctx, _out(spark, out, "daily"))
+    outcomes = daily.daily_run(ctx, _out(spark, out, "daily"), store=store)
     return daily.summary_frame(spark, outcomes)
 
 

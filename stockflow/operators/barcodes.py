@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.runtime import cut_lineage
+from stockflow.operators.components import connected_components
 
 # Barcode kinds and the digit count each must have.
 BARCODE_LENGTHS = {"ean": 13, "ean_14": 14}
@@ -74,29 +74,16 @@ def barcode_links(master: DataFrame) -> DataFrame:
     return ean.unionByName(e14).unionByName(tails.join(known_eans, "key", "left_semi")).distinct()
 
 
-def connected_codes(links: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of codes linked through shared keys, by min-label propagation.
+def connected_codes(links: DataFrame) -> DataFrame:
+    """(codigo, grupo): codes linked through shared keys, directly or through a chain.
 
-    Each round, a key takes the smallest label of its codes and a code the
-    smallest label of its keys, both as partially aggregated group-bys, so a
-    key shared by very many codes is combined map-side. Labels are cut from
-    lineage every round; rounds stop when no label changes.
+    Each code is linked to the smallest code of each of its keys, so a key
+    shared by very many codes adds one link for each, not one for each pair.
     """
-    labels = cut_lineage(links.select("codigo").distinct().withColumn("grupo", F.col("codigo")))
-    for _ in range(max_iterations):
-        key_labels = links.join(labels, "codigo").groupBy("key").agg(F.min("grupo").alias("_kl"))
-        proposed = links.join(key_labels, "key").groupBy("codigo").agg(F.min("_kl").alias("_new"))
-        updated = labels.join(proposed, "codigo", "left").select(
-            "codigo", F.least("grupo", F.coalesce("_new", "grupo")).alias("grupo"), (F.col("_new") < F.col("grupo")).alias("_moved")
-        )
-        updated = cut_lineage(updated)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
+    smallest = links.groupBy("key").agg(F.min("codigo").alias("b"))
+    groups = connected_components(links.join(smallest, "key").select(F.col("codigo").alias("a"), "b"))
+    codes = links.select("codigo").distinct()
+    return codes.join(groups.withColumnRenamed("node", "codigo"), "codigo", "left").select("codigo", F.coalesce("component", "codigo").alias("grupo"))
 
 
 def duplicate_product_groups(master: DataFrame) -> DataFrame:

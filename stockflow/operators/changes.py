@@ -29,7 +29,7 @@ def report_to_report_changes(reference: DataFrame, report_table: DataFrame) -> D
     """
     order = report_order(report_table).where(F.col("previous_id").isNotNull())
     current = reference.select("report_id", "codigo", "stock_referencial").join(
-        order.select("report_id", "previous_id"), "report_id"
+        F.broadcast(order.select("report_id", "previous_id")), "report_id"
     )
     previous = reference.select(
         F.col("report_id").alias("previous_id"), "codigo", F.col("stock_referencial").alias("_prev")
@@ -58,10 +58,10 @@ def intraday_changes(reference: DataFrame, report_table: DataFrame) -> DataFrame
         .where(F.col("_reports") >= 2)
     )
     ref = reference.select("report_id", "codigo", "stock_referencial")
-    firsts = ref.join(days.select("fecha", F.col("_first").alias("report_id")), "report_id").select(
+    firsts = ref.join(F.broadcast(days.select("fecha", F.col("_first").alias("report_id"))), "report_id").select(
         "fecha", "codigo", F.col("stock_referencial").alias("primero"), F.lit(None).cast("bigint").alias("ultimo")
     )
-    lasts = ref.join(days.select("fecha", F.col("_last").alias("report_id")), "report_id").select(
+    lasts = ref.join(F.broadcast(days.select("fecha", F.col("_last").alias("report_id"))), "report_id").select(
         "fecha", "codigo", F.lit(None).cast("bigint").alias("primero"), F.col("stock_referencial").alias("ultimo")
     )
     both = firsts.unionByName(lasts).groupBy("fecha", "codigo").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow import REFERENCE_WAREHOUSE
+from stockflow.functions.naming import quoted, warehouse_labels
 from stockflow.operators.stock import (
     MEASURES,
     live_report_lines,
@@ -128,9 +129,10 @@ def consolidated_table(
     `<W>_stock_total` per warehouse of the live report, in sorted order.
     """
     wide = warehouse_stock_wide(live_stock, warehouses).drop("stock_referencial")
-    wide_cols = [f"{w}_{m}" for m in MEASURES for w in warehouses]
+    labels = warehouse_labels(warehouses)
+    wide_cols = [f"{labels[w]}_{m}" for m in MEASURES for w in warehouses]
     joined = consolidated.drop("motivo").join(wide, "codigo", "left")
     return joined.select(
         *[c for c in consolidated.columns if c != "motivo"],
-        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in wide_cols],
+        *[F.coalesce(quoted(c), F.lit(0.0)).alias(c) for c in wide_cols],
     )

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.runtime import cut_lineage
+
 
 def _slice_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -36,9 +38,8 @@ def sequence_number(
     keys = [*groups, *order]
     # The count table and the numbering must see the same slices; two range
     # exchanges over a shuffled input could sample different boundaries.
-    # Both therefore read one persisted relation, whose recomputation reuses
-    # the same range partitioner, so a row always lands in the same slice.
-    ranged = df.repartitionByRange(n_slices, *keys).withColumn("_slice", F.spark_partition_id()).persist()
+    # Both therefore read one checkpoint, which also leaves nothing in the cache.
+    ranged = cut_lineage(df.repartitionByRange(n_slices, *keys).withColumn("_slice", F.spark_partition_id()))
     counts = ranged.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

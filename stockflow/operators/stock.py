@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow import REFERENCE_WAREHOUSE
+from stockflow.functions.naming import warehouse_labels
 from stockflow.functions.text import truncate, utc_date
 from stockflow.sources.stock_report import QUANTITIES, typed_lines
 
@@ -110,14 +111,16 @@ def warehouse_stock_wide(
     """One row per product with a `<W>_<measure>` column per listed warehouse.
 
     `stock` is warehouse_stock of one report. The warehouse list is explicit,
-    so the schema is static and no extra job discovers pivot values. Figures
+    so the schema is static and no extra job discovers pivot values. `<W>` is
+    the warehouse's label, distinct from others ignoring case. Figures
     of other warehouses are not shown; absent pairs are 0.
     """
     columns = []
+    labels = warehouse_labels(warehouses)
     for w in warehouses:
         for m in MEASURES:
             columns.append(
-                F.coalesce(F.max(F.when(F.col("almacen") == F.lit(w), F.col(m))), F.lit(0.0)).alias(f"{w}_{m}")
+                F.coalesce(F.max(F.when(F.col("almacen") == F.lit(w), F.col(m))), F.lit(0.0)).alias(f"{labels[w]}_{m}")
             )
     reference = F.coalesce(
         truncate(F.max(F.when(is_reference("almacen", warehouse), F.col("disponible")))), F.lit(0)

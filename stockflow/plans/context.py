@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from stockflow import REFERENCE_WAREHOUSE
 from stockflow.operators.consolidate import consolidate
 from stockflow.operators.stock import live_report_lines, reference_stock, report_lines, warehouse_stock
+from stockflow.sinks.store import read_snapshot_store
 from stockflow.sources.catalogs import active_lines, general_codes, merged_catalog, product_master_clean
 from stockflow.sources.snapshots import previous_stock_clean, scan_snapshots, snapshot_file_name
 from stockflow.sources.stock_report import typed_lines
 from stockflow.sources.tables import Inputs
 
 
-# Upper bound on the warehouses of one report, which become literal columns.
-MAX_WAREHOUSES = 10_000
-
-
 class DailyContext:
     """Cleaned inputs and the consolidated table for the run date `as_of`."""
 
@@ -36,12 +33,24 @@ class DailyContext:
         as_of: dt.date,
         warehouse: str = REFERENCE_WAREHOUSE,
         history: DataFrame | None = None,
+        store: str | None = None,
     ):
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.as_of = as_of
         self.warehouse = warehouse
         self._history = history
+        self.store = store
+
+    def with_own_snapshots(self, landed: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+        """`landed` history and the days of the run's own snapshot store that it doesn't have."""
+        if self.store is None:
+            return landed
+        own = read_snapshot_store(self.spark, self.store)
+        if days is not None:
+            own = own.where(F.col("snapshot_date").isin(days))
+        known = [r[0] for r in landed.select("snapshot_date").distinct().collect()]  # one row for each day
+        return landed.select(own.columns).unionByName(own.where(~F.col("snapshot_date").isin(known)) if known else own)
 
     @cached_property
     def master(self) -> DataFrame:
@@ -76,7 +85,7 @@ class DailyContext:
         days = [self.as_of - dt.timedelta(days=1), self.as_of - dt.timedelta(days=7)]
         names = [snapshot_file_name(d) for d in days]
         entries = self.inputs.snapshot_entries.where(F.col("file_name").isin(names))
-        return scan_snapshots(entries)
+        return self.with_own_snapshots(scan_snapshots(entries), days)
 
     @cached_property
     def previous(self) -> DataFrame:
@@ -105,13 +114,7 @@ class DailyContext:
         )
 
     def warehouses(self) -> list[str]:
-        """Warehouses of the live report, sorted; a short list, collected once.
-
-        The list becomes literal columns and map keys, so its size is checked.
-        """
+        """Warehouses of the live report, sorted; they become columns and map keys."""
         if not hasattr(self, "_warehouses"):
-            names = self.live_stock.select("almacen").distinct().limit(MAX_WAREHOUSES + 1).collect()
-            if len(names) > MAX_WAREHOUSES:
-                raise ValueError(f"the live report lists more than {MAX_WAREHOUSES} warehouses")
-            self._warehouses = sorted(r[0] for r in names)
+            self._warehouses = sorted(r[0] for r in self.live_stock.select("almacen").distinct().collect())
         return self._warehouses

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.naming import quoted, warehouse_labels
 from stockflow.functions.keywords import search_keywords
 from stockflow.functions.naming import sheet_name, table_name
 from stockflow.operators.ordering import sequence_number
@@ -107,6 +108,18 @@ def specials_report(consolidated: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def specials_by_warehouse(specials: DataFrame, live_stock: DataFrame, warehouses: list[str]) -> DataFrame:
+    """The specials report with a `<W>_disponible` column for each warehouse, in sorted order."""
+    labels = {w: f"{label}_disponible" for w, label in warehouse_labels(warehouses).items()}
+    others = {w: c for w, c in labels.items() if c not in specials.columns}
+    if not others:
+        return specials
+    figures = [F.max(F.when(F.col("almacen") == w, F.col("disponible"))).alias(c) for w, c in others.items()]
+    joined = specials.join(live_stock.groupBy("codigo").agg(*figures), "codigo", "left")
+    shown = [c for c in specials.columns if c not in labels.values() and c != "Diferencia_Hoy_Ayer"]
+    return joined.select(*shown, *[F.coalesce(quoted(labels[w]), F.lit(0)).alias(labels[w]) for w in warehouses], "Diferencia_Hoy_Ayer")
+
+
 def search_feed(consolidated: DataFrame, lines: DataFrame) -> DataFrame:
     """Products of the active lines, catalogued or not, with search keywords."""
     rows = in_active_lines(consolidated, lines)

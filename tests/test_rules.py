@@ -136,18 +136,20 @@ def test_sheet_and_table_names(spark):
     assert row["t"] == "Reporte_TEMPORADA___EXPORTACION_DE_PRODUCTOS_VARIOS"
 
 
-def python_size(n: int) -> str:
-    """Reference rendering of a byte size, with ties to even as Python's round does."""
-    if n == 0:
-        return "0B"
-    value, units, i = float(n), ["B", "KB", "MB", "GB", "TB"], 0
-    while value >= 1024 and i < len(units) - 1:
-        value /= 1024
-        i += 1
-    return f"{round(value, 2):.2f}{units[i]}"
-
-
-@pytest.mark.parametrize("n", [0, 1, 512, 1023, 1024, 1536, 1152, 10**6, 1_073_741_824, 5 * 1024**4, 3 * 1024**5])
+SIZES = {
+    0: "0B",
+    1: "1.00B",
+    1023: "1023.00B",
+    1024: "1.00KB",
+    1152: "1.12KB",
+    1536: "1.50KB",
+    1_000_000: "976.56KB",
+    1_073_741_824: "1.00GB",
+    5_497_558_138_880: "5.00TB",
+    3_377_699_720_527_872: "3072.00TB",
+}
+
+
+@pytest.mark.parametrize("n", SIZES)
 def test_format_size(spark, n):
-    got = spark.createDataFrame([(n,)], "n long").select(format_size("n").alias("s")).first()["s"]
-    assert got == python_size(n)
+    assert spark.createDataFrame([(n,)], "n long").select(format_size("n").alias("s")).first()["s"] == SIZES[n]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.words import utf8_rows, word_count
+from stockflow.llm.words import small_batches, utf8_rows, word_count
 
 #: Sequences that are numbered together; only their last batch can be smaller than its budget.
 SLICE_ROWS = 1 << 13
@@ -58,7 +58,7 @@ def sequences(docs: DataFrame, max_tokens: int) -> DataFrame:
     """(doc_id, piece, n_tokens, text): texts cut after every `max_tokens` words; white space before a cut is left out."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8_rows(batch.column("text")), strict=True):
                 n = len(text.split())

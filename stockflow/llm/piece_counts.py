@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.words import byte_of_character, utf8_rows
+from stockflow.llm.words import byte_of_character, small_batches, utf8_rows
 
 #: How byte-level vocabularies write a space before a word.
 SPACE_MARK = "Ġ"
@@ -105,7 +105,7 @@ def piece_counts(docs: DataFrame, vocabulary: tuple[list[bytes], list[bytes]]) -
 
     def count(batches):
         counts = PieceCounter(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             words = [t.split() for t in utf8_rows(batch.column("text"))]
             pieces = [sum(map(counts.__getitem__, w)) for w in words]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(map(len, words), pa.int64()), "n_pieces": pa.array(pieces, pa.int64())})

@@ -33,12 +33,12 @@ from stockflow.llm.words import utf8_rows
 #: Slots of the histogram of first words: a fixed number, whatever the vocabulary.
 SLOTS = 1 << 16
 #: Suffixes in a group, and words that a task gathers before it sends them to their groups.
-GROUP_SUFFIXES = 1 << 20
-WORDS_AT_ONCE = 1 << 20
+GROUP_SUFFIXES = 1 << 19
+WORDS_AT_ONCE = 1 << 19
 #: Distinct words whose hashes a task remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Bytes of text that are cut together.
-CUT_BYTES = 1 << 24
+CUT_BYTES = 1 << 23
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PIECE = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 

@@ -6,6 +6,8 @@ to carriage return. `bytes.split()` cuts at exactly these.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -13,12 +15,20 @@ from pyspark.sql.types import LongType
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
-def utf8_rows(texts: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text; a null text is empty."""
+def utf8_rows(texts: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text, one at a time; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()
-    return [t or b"" for t in texts.cast(kind).to_pylist()]
+    for text in texts.cast(kind):
+        yield text.as_py() or b""
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task makes of a batch stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 @F.arrow_udf(LongType())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def located(uri: str) -> tuple[fs.FileSystem, str]:
@@ -12,6 +13,11 @@ def located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """A table of paths with one task for each: the paths are small, but not what they name."""
+    return files.repartitionByRange(max(1, files.count()), "path")
+
+
 def write_stream(uri: str):
     store, path = located(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)

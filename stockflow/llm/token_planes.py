@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.files import read_file, write_stream
+from stockflow.llm.files import one_task_each, read_file, write_stream
 from stockflow.llm.words import byte_of_character, utf8_rows
 
 MAGIC = b"IDPLANES"
@@ -203,5 +203,4 @@ def read_token_files(index: DataFrame) -> DataFrame:
                 docs, counts, crcs = map(np.array, zip(*read_documents(path), strict=True))
                 yield pa.record_batch({"doc_id": docs, "start": start + np.cumsum(counts) - counts, "n_tokens": counts, "ids_crc32": crcs})
 
-    files = index.select("path", "start").repartition("path")
-    return files.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return one_task_each(index.select("path", "start")).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.files import publish, read_stream, write_stream
+from stockflow.llm.files import one_task_each, publish, read_stream, write_stream
 
 FILE_BYTES = 1 << 26
 #: Smaller payloads are always stored, as a revisit record wouldn't save anything.
@@ -162,4 +162,4 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                     columns = zip(zip(*some, strict=True), schema.types, strict=True)
                     yield pa.record_batch([pa.array(c, t) for c, t in columns], schema=schema)
 
-    return manifest.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return one_task_each(manifest.select("path")).mapInArrow(read, RECORDS)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.words import small_batches, utf8_rows, word_count
 
-#: Sequences that are numbered together; only their last batch can be smaller than its budget.
-SLICE_ROWS = 1 << 13
+#: Tokens that are numbered together on average; only their last batch can be smaller than its budget.
+SLICE_TOKENS = 1 << 22
 PIECES = "doc_id bigint, piece int, n_tokens int, text string"
 WORD = re.compile(rb"[^ \t-\r]+")
 
@@ -97,7 +97,7 @@ def packed_documents(docs: DataFrame, max_tokens: int = 2048, buckets: int = 16,
     counts = length_counts(docs, max_tokens)
     bounds = best_bounds(counts, buckets)
     rows = {b: sum(n for length, n in counts.items() if a < length <= b) for a, b in zip([-1, *bounds], bounds, strict=False)}
-    slices = {b: n // SLICE_ROWS + 1 for b, n in rows.items()}
+    slices = {b: n * b // SLICE_TOKENS + 1 for b, n in rows.items()}
     pieces = sequences(docs, max_tokens)
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "text")
     pieces = pieces.withColumns({"bucket_tokens": by_bound(bounds, {b: b for b in bounds}), "_draw": draw})

@@ -27,7 +27,7 @@ def test_bounds_pad_least(seed):
 
 
 def test_sequences_hold_whole_texts_in_full_batches(documents, monkeypatch):
-    monkeypatch.setattr(length_buckets, "SLICE_ROWS", 12)
+    monkeypatch.setattr(length_buckets, "SLICE_TOKENS", 2000)
     rows = packed_documents(documents, max_tokens=100, buckets=4, batch_tokens=500).collect()
     pieces, batches = defaultdict(dict), defaultdict(list)
     for r in rows:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import runtime
 from stockflow.operators import barcodes, changes, history, quality, sketches, stock
-from stockflow.plans import backfill, daily, reports
+from stockflow.plans import backfill, daily, reports, valuation
 from stockflow.sinks import store as sinks
 from stockflow.sinks import workbooks
 from stockflow.plans.context import DailyContext
@@ -421,3 +421,13 @@ def daily_run(
 def catalog_master_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return quality.catalog_master_mismatch(i.general, i.special, catalogs.product_master_clean(i.master))
+
+
+def inventory_value(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return valuation.inventory_value(i.stock_rows, catalogs.product_master_clean(i.master))
+
+
+def snapshot_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return valuation.snapshot_coverage(i.snapshot_entries, catalogs.product_master_clean(i.master))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import runtime
 from stockflow.operators import barcodes, changes, history, quality, sketches, stock
-from stockflow.plans import backfill, daily, reports, valuation
+from stockflow.plans import backfill, daily, feed_updates, reports, valuation
 from stockflow.sinks import store as sinks
 from stockflow.sinks import workbooks
 from stockflow.plans.context import DailyContext
@@ -106,6 +106,11 @@ def report_to_report_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.report_to_report_changes(stock.reference_stock(stock_report.typed_lines(rows)), stock.reports(rows))
 
 
+def warehouse_stock_periods(spark: SparkSession, folder: str) -> DataFrame:
+    rows = Inputs(spark, folder).stock_rows
+    return changes.warehouse_stock_periods(stock.warehouse_stock(stock_report.typed_lines(rows)), stock.reports(rows))
+
+
 def approx_distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_codes(stock.warehouse_stock(_stock_lines(spark, folder)))
 
@@ -377,12 +382,31 @@ def consolidate_backfill(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(out).select("as_of", "codigo", "stock_referencial", "stock_ayer", "stock_hace_una_semana")
 
 
+def _complete_history(i: Inputs, master: DataFrame) -> DataFrame:
+    """Stock per product and date: from snapshot files, and from reports for dates without one."""
+    return backfill.combined_history(snapshots.scan_snapshots(i.snapshot_entries), backfill.backfill_snapshots(i.stock_rows, master))
+
+
 def stock_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day linear-trend forecast from snapshot files and report-rebuilt days."""
     i = Inputs(spark, folder)
-    rebuilt = backfill.backfill_snapshots(i.stock_rows, catalogs.product_master_clean(i.master))
-    combined = backfill.combined_history(snapshots.scan_snapshots(i.snapshot_entries), rebuilt)
-    return history.stock_forecast(combined)
+    return history.stock_forecast(_complete_history(i, catalogs.product_master_clean(i.master)))
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of stock left per master product, at the pace of the whole history."""
+    i = Inputs(spark, folder)
+    master = catalogs.product_master_clean(i.master)
+    return history.stock_cover(_complete_history(i, master).join(master.select("codigo"), "codigo", "left_semi"))
+
+
+def stock_feed_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the feed records that each report changes into `out`; returns which products those are."""
+    ctx = _context(spark, folder, None)
+    products = reports.stock_feed_codes(ctx.consolidated, ctx.catalog, ctx.lines)
+    rows = ctx.inputs.stock_rows
+    changed = feed_updates.changed_records(products, stock.warehouse_stock(stock_report.typed_lines(rows)), stock.reports(rows))
+    return feed_updates.publish_updates(changed, _out(spark, out, "feed-updates"))
 
 
 def export_workbooks(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:

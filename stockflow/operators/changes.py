@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import utc_date
+from stockflow.sources.stock_report import QUANTITIES
 
 
 def report_order(report_table: DataFrame) -> DataFrame:
@@ -114,3 +115,36 @@ def top_movers(consolidated: DataFrame, k: int = 20) -> DataFrame:
         "stock_hace_una_semana",
         "cambio",
     )
+
+
+def warehouse_stock_periods(stock: DataFrame, report_table: DataFrame) -> DataFrame:
+    """Periods of unchanged figures per product and warehouse, for looking up past stock.
+
+    Of reports captured at the same time only the one with the largest id
+    counts. A period ends at the next report that lists other figures for the
+    pair or doesn't list it; `hasta` is null while the period is open. The
+    window over a pair has one row for each report.
+    """
+    in_order = Window.orderBy("captured_at")
+    calendar = report_table.groupBy("captured_at").agg(F.max("report_id").alias("report_id")).select(
+        "report_id",
+        F.row_number().over(in_order).alias("_n"),
+        F.lead("captured_at").over(in_order).alias("_next"),
+    )
+    listed = stock.join(F.broadcast(calendar), "report_id")  # one row for each report
+    pair = Window.partitionBy("codigo", "almacen").orderBy("_n")
+    same = F.lag("_n").over(pair) == F.col("_n") - 1
+    for q in QUANTITIES:
+        same &= F.lag(q).over(pair) == F.col(q)
+    starts = listed.withColumn("_starts", F.when(same, 0).otherwise(1))
+    return (
+        starts.withColumn("_period", F.sum("_starts").over(pair))
+        .groupBy("codigo", "almacen", "_period")
+        .agg(
+            F.min("captured_at").alias("desde"),
+            F.max_by("_next", "_n").alias("hasta"),
+            *[F.min_by(q, "_n").alias(q) for q in QUANTITIES],
+            F.count(F.lit(1)).alias("reportes"),
+        )
+        .drop("_period")
+    )

@@ -35,3 +35,17 @@ TOP_MOVERS_SQL = CONSOLIDATED_CTES + """
 SELECT row_number() OVER (ORDER BY abs(stock_referencial - stock_hace_una_semana) DESC, codigo) AS puesto,
        codigo, stock_referencial, stock_hace_una_semana, stock_referencial - stock_hace_una_semana AS cambio
 FROM consolidated ORDER BY puesto LIMIT 20"""
+
+WAREHOUSE_STOCK_PERIODS_SQL = with_ctes(STOCK_LINES_CTE) + """
+, calendar AS (
+  SELECT max(report_id) AS report_id, captured_at, row_number() OVER (ORDER BY captured_at) AS n,
+         lead(captured_at) OVER (ORDER BY captured_at) AS next_at
+  FROM reports GROUP BY captured_at
+),
+listed AS (
+  SELECT s.codigo, s.almacen, s.stock_total, s.predespacho, s.disponible, c.captured_at, c.n, c.next_at,
+         c.n - row_number() OVER (PARTITION BY s.codigo, s.almacen, s.stock_total, s.predespacho, s.disponible ORDER BY c.n) AS run
+  FROM warehouse_stock s JOIN calendar c USING (report_id)
+)
+SELECT codigo, almacen, min(captured_at) AS desde, arg_max_null(next_at, n) AS hasta, stock_total, predespacho, disponible, count(*) AS reportes
+FROM listed GROUP BY codigo, almacen, stock_total, predespacho, disponible, run"""

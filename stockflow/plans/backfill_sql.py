@@ -35,3 +35,20 @@ WRITE_DAILY_SNAPSHOT_SQL = with_ctes(
 ) + """
 SELECT DATE '2024-03-01' AS snapshot_date, m.codigo, coalesce(r.stock_referencial, 0) AS stock
 FROM master m LEFT JOIN first_reference r USING (codigo)"""
+
+STOCK_COVER_SQL = with_ctes(STOCK_LINES_CTE, MASTER_CTE, HISTORY_CTE, _DAYS) + """
+, hist AS (
+  SELECT snapshot_date, codigo, CAST(trunc(stock) AS BIGINT) AS stock FROM series SEMI JOIN master USING (codigo)
+  UNION ALL
+  SELECT snapshot_date, codigo, stock FROM rebuilt
+  WHERE snapshot_date NOT IN (SELECT snapshot_date FROM series)
+),
+steps AS (SELECT *, stock - lag(stock) OVER (PARTITION BY codigo ORDER BY snapshot_date) AS step FROM hist),
+totals AS (
+  SELECT codigo, min(snapshot_date) AS primera_fecha, max(snapshot_date) AS ultima_fecha, arg_max(stock, snapshot_date) AS stock,
+         CAST(coalesce(sum(step) FILTER (step > 0), 0) AS BIGINT) AS entradas,
+         CAST(coalesce(-sum(step) FILTER (step < 0), 0) AS BIGINT) AS salidas
+  FROM steps GROUP BY codigo
+),
+paced AS (SELECT *, salidas / nullif(ultima_fecha - primera_fecha, 0) AS salida_diaria FROM totals)
+SELECT *, greatest(stock, 0) / nullif(salida_diaria, 0) AS dias_cobertura FROM paced"""

@@ -7,6 +7,8 @@ Python per row. Line membership is an exact, case-sensitive equi-join on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -315,8 +317,8 @@ FIELD_KINDS = {
 }
 
 
-def feed_violations(records: DataFrame) -> DataFrame:
-    """Every violated field of every feed record, one row per (codigo, campo).
+def feed_violations(records: DataFrame, keys: Sequence[str] = ("codigo",)) -> DataFrame:
+    """Every violated field of every feed record, one row per record's `keys` and campo.
 
     Flat fields must be non-null and of their kind (text, finite number,
     integer); `almacenes` must be a non-null map whose values carry non-null
@@ -340,4 +342,4 @@ def feed_violations(records: DataFrame) -> DataFrame:
         F.col("almacenes").isNull(), F.array(F.lit("almacenes"))
     ).otherwise(F.flatten(F.transform(F.map_entries("almacenes"), nested_problems)))
     problems = F.array_compact(F.concat(F.array(*flat), nested))
-    return records.select("codigo", F.explode(problems).alias("campo")).where(F.col("campo").isNotNull())
+    return records.select(*keys, F.explode(problems).alias("campo")).where(F.col("campo").isNotNull())

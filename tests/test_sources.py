@@ -56,8 +56,10 @@ def test_file_manifest_sizes_and_names(spark, tmp):
     os.makedirs(os.path.join(tmp, "a"))
     write(tmp, "top.txt", "")
     write(os.path.join(tmp, "a"), "inner.txt", "x" * 1536)
+    write(os.path.join(tmp, "a"), "_50% off.txt", "x")
     rows = {r["name"]: r for r in file_manifest(spark, tmp).collect()}
-    assert set(rows) == {"top.txt", "a/inner.txt"}
+    assert set(rows) == {"top.txt", "a/inner.txt", "a/_50% off.txt"}
+    assert rows["a/_50% off.txt"]["md5"] == "9dd4e461268c8034f5c8564e155c67a6"
     assert (rows["top.txt"]["size"], rows["top.txt"]["tamano"]) == (0, "0B")
     assert (rows["a/inner.txt"]["size"], rows["a/inner.txt"]["tamano"]) == (1536, "1.50KB")
     assert rows["top.txt"]["md5"] == "d41d8cd98f00b204e9800998ecf8427e"

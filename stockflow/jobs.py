@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import runtime
 from stockflow.operators import barcodes, changes, history, quality, sketches, stock
-from stockflow.plans import backfill, daily, feed_updates, reports, valuation
+from stockflow.plans import backfill, books, daily, feed_updates, reports, valuation
 from stockflow.sinks import store as sinks
 from stockflow.sinks import workbooks
 from stockflow.plans.context import DailyContext
 from stockflow.sources import catalogs, snapshots, stock_report
+from stockflow.sources import workbooks as source_books
 from stockflow.sources.tables import Inputs
 
 # Run date of the packaged daily jobs; every job also accepts another one.
@@ -430,6 +431,20 @@ def export_workbooks(spark: SparkSession, folder: str, as_of: dt.date | None = N
     ).withColumn("archivo", F.regexp_extract("archivo", r"([^/]+)$", 1))
 
 
+def specials_history_workbooks(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Write the specials by warehouse and the stock history as spreadsheets; returns every cell read back."""
+    ctx = _context(spark, folder, as_of)
+    out = _out(spark, out, "report-books")
+    consolidated, warehouses = runtime.stored(ctx.consolidated, "consolidated"), ctx.warehouses()
+    known = ctx.live_stock.join(consolidated.select("codigo"), "codigo", "left_semi")
+    specials = reports.specials_by_warehouse(reports.specials_report(consolidated, ctx.catalog), known, warehouses)
+    books.write_specials_book(specials, out, warehouses).collect()
+    series = runtime.stored(snapshots.history_series(ctx.history).join(ctx.general, "codigo", "left_semi"), "general-history")
+    if dates := history.snapshot_dates(series):
+        books.write_history_book(history.history_table(series, dates, ctx.master, TREND_POINTS), out).collect()
+    return source_books.read_cells(spark, out)
+
+
 def daily_run(
     spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None, store: str | None = None
 ) -> DataFrame:

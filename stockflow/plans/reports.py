@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow import REFERENCE_WAREHOUSE
 from stockflow.functions.naming import quoted, warehouse_labels
 from stockflow.functions.keywords import search_keywords
 from stockflow.functions.naming import sheet_name, table_name
@@ -110,16 +111,25 @@ def specials_report(consolidated: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def specials_by_warehouse(specials: DataFrame, live_stock: DataFrame, warehouses: list[str]) -> DataFrame:
-    """The specials report with a `<W>_disponible` column for each warehouse, in sorted order."""
-    labels = {w: f"{label}_disponible" for w, label in warehouse_labels(warehouses).items()}
+def shown_warehouses(warehouses: Sequence[str]) -> list[str]:
+    """The warehouses that have a column: those of the live report and always the reference warehouse."""
+    return sorted({*warehouses, REFERENCE_WAREHOUSE})
+
+
+def specials_by_warehouse(specials: DataFrame, stock: DataFrame, warehouses: Sequence[str]) -> DataFrame:
+    """The specials report with a `<W>_disponible` column for each warehouse, in sorted order.
+
+    `stock` has the live figures of the codes that the master knows. Values are
+    truncated toward zero; a code has 0 where it isn't listed.
+    """
+    labels = {w: f"{label}_disponible" for w, label in warehouse_labels(shown_warehouses(warehouses)).items()}
     others = {w: c for w, c in labels.items() if c not in specials.columns}
-    if not others:
-        return specials
-    figures = [F.max(F.when(F.col("almacen") == w, F.col("disponible"))).alias(c) for w, c in others.items()]
-    joined = specials.join(live_stock.groupBy("codigo").agg(*figures), "codigo", "left")
     shown = [c for c in specials.columns if c not in labels.values() and c != "Diferencia_Hoy_Ayer"]
-    return joined.select(*shown, *[F.coalesce(quoted(labels[w]), F.lit(0)).alias(labels[w]) for w in warehouses], "Diferencia_Hoy_Ayer")
+    if others:
+        figures = [F.max(F.when(F.col("almacen") == w, F.col("disponible"))).try_cast("bigint").alias(c) for w, c in others.items()]
+        specials = specials.join(stock.groupBy("codigo").agg(*figures), "codigo", "left")
+    zero = F.lit(0).cast("bigint")
+    return specials.select(*shown, *[F.coalesce(quoted(c), zero).alias(c) for c in labels.values()], "Diferencia_Hoy_Ayer")
 
 
 def search_feed(consolidated: DataFrame, lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import compare
 from stockflow import jobs
 from stockflow.operators import barcodes_sql, changes_sql, consolidate_sql, history_sql, quality_sql, stock_sql
-from stockflow.plans import backfill_sql, daily_sql, feed_updates_sql, reports_sql
+from stockflow.plans import backfill_sql, books_sql, daily_sql, feed_updates_sql, reports_sql
 from stockflow.sources import catalogs_sql, snapshots_sql, stock_report_sql
 
 MODULES = (
@@ -26,6 +26,7 @@ MODULES = (
     barcodes_sql,
     reports_sql,
     backfill_sql,
+    books_sql,
     daily_sql,
     feed_updates_sql,
 )

@@ -17,7 +17,7 @@ from stockflow.plans import backfill, books, daily, feed_updates, reports, valua
 from stockflow.sinks import store as sinks
 from stockflow.sinks import workbooks
 from stockflow.plans.context import DailyContext
-from stockflow.sources import catalogs, snapshots, stock_report
+from stockflow.sources import catalogs, landing, snapshots, stock_report
 from stockflow.sources import workbooks as source_books
 from stockflow.sources.tables import Inputs
 
@@ -457,6 +457,21 @@ def daily_run(
     return daily.summary_frame(spark, outcomes)
 
 
+def daily_run_from_files(spark: SparkSession, source: str, as_of: dt.date | None = None, out: str | None = None, store: str | None = None) -> DataFrame:
+    """The whole daily job from the source files under `source` (see `stockflow.sources.landing`).
+
+    Returns the day's line report with the stock of earlier runs. Without any
+    active line no output is written and the result is empty.
+    """
+    folder = runtime.scratch_path(spark, "landed")
+    landing.land_source_files(spark, source, folder)
+    ctx = _context(spark, folder, as_of)
+    if not ctx.lines.isEmpty():
+        daily.daily_run(ctx, _out(spark, out, "daily"), store=store)
+    rows = reports.line_report_rows(ctx.consolidated, ctx.catalog, ctx.lines)
+    return rows.select(*reports.LINE_REPORT_COLUMNS, "stock_antes", "stock_ayer", "stock_hace_una_semana")
+
+
 def catalog_master_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return quality.catalog_master_mismatch(i.general, i.special, catalogs.product_master_clean(i.master))

@@ -113,7 +113,7 @@ def warehouse_stock_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_codes(stock.warehouse_stock(_stock_lines(spark, folder)))
+    return sketches.approx_distinct_codes(_stock_lines(spark, folder))
 
 
 def heavy_hitter_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from stockflow.runtime import cut_lineage
 _HASH_SPAN = float(2**63)
 
 
-def approx_distinct_codes(stock: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per report and warehouse."""
-    return stock.groupBy("report_id", "almacen").agg(
+def approx_distinct_codes(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct products per report and warehouse; repeated lines don't matter."""
+    return lines.groupBy("report_id", "almacen").agg(
         F.approx_count_distinct("codigo", rsd).cast("double").alias("codigos_aprox")
     )
 

@@ -171,6 +171,19 @@ def near_links(groups: DataFrame, buckets: int, max_bits: int) -> DataFrame:
     return groups.select("*", bucket).groupBy("_bucket").applyInArrow(join_tries, "a bigint, b bigint")
 
 
+def first_of_groups(marked: DataFrame, first: Column | str, max_bits: int, group_rows: int) -> DataFrame:
+    """(fingerprint, first): for each fingerprint the smallest `first` of all rows that it is linked to."""
+    if group_rows < 1 << max_bits:
+        raise ValueError("group_rows must be at least 2 to the power of max_bits")
+    values = stored(marked.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    buckets = values.count() * (max_bits + 1) // group_rows + 1
+    links = near_links(candidate_groups(values.select("fingerprint"), max_bits, group_rows), buckets, max_bits)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    named = values.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    return stored(named.drop("first").join(smallest, "component").select("fingerprint", "first"), "components")
+
+
 def simhash_components(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, group_rows: int = GROUP_ROWS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
@@ -181,26 +194,23 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     repeated results. A null doc_id counts as larger than any other. Other
     columns are ignored.
     """
-    if group_rows < 1 << max_bits:
-        raise ValueError("group_rows must be at least 2 to the power of max_bits")
     marked = stored(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("fingerprint")), "fingerprints")
-    values = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    buckets = values.count() * (max_bits + 1) // group_rows + 1
-    links = near_links(candidate_groups(values, max_bits, group_rows), buckets, max_bits)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    named = values.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(named.join(smallest, "component").select("fingerprint", "component_id"), "components")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    firsts = first_of_groups(marked, "doc_id", max_bits, group_rows).withColumnRenamed("first", "component_id")
+    return marked.join(firsts, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, group_rows: int = GROUP_ROWS) -> DataFrame:
     """`docs` with one document of each group of near duplicates: that with the smallest doc_id.
 
-    Of repeated rows with that doc_id one stays. Rows without a doc_id stay
-    only if their group has no other rows; they can't be told apart, so one
-    of all such rows stays.
+    Groups are those of `simhash_components`. Rows without a doc_id come last
+    in their group. Rows are told apart by doc_id and text, so different texts
+    under one doc_id, or without any, are judged each on its own; of rows that
+    agree in both, one stays.
     """
-    found = simhash_components(docs, shingle_words, max_bits)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    # Plain keys, so that the join and the removal of repeated rows share one shuffle.
+    keys = {"_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64(F.col("doc_id").isNull(), "text")}
+    keyed = docs.withColumns(keys)
+    marked = keyed.select(F.col("doc_id").isNull().alias("_last"), "_id", "_text", fingerprint_column("text", shingle_words).alias("fingerprint"))
+    firsts = first_of_groups(stored(marked, "fingerprints"), F.struct("_last", "_id", "_text"), max_bits, group_rows)
+    kept = firsts.select("first._id", "first._text").distinct()
+    return keyed.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select(docs.columns)

@@ -58,6 +58,13 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_different_texts_without_or_under_one_id_all_stay(spark):
+    texts = ["some lonely words stand here", "other words are found there", "a third text is about something else"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, "nothing of this is like the others"), (8, texts[2]), (None, texts[2])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[3], rows[4]], key=str)
+
+
 def test_rows_without_id_and_empty_tables(spark, no_documents):
     rows = spark.createDataFrame([(None, "some lonely words stand here"), (4, "other words are found there")], "doc_id bigint, text string")
     assert drop_near_duplicates(rows).count() == 2

@@ -8,19 +8,22 @@ These are the entry points a scheduler runs. Each reads the landed tables of
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow import runtime
 from stockflow.operators import barcodes, changes, history, quality, sketches, stock
-from stockflow.plans import backfill, books, daily, feed_updates, reports, valuation
+from stockflow.plans import backfill, books, daily, feed_updates, outputs, reports, valuation
 from stockflow.sinks import store as sinks
-from stockflow.sinks import workbooks
 from stockflow.plans.context import DailyContext
 from stockflow.sources import catalogs, landing, snapshots, stock_report
 from stockflow.sources import workbooks as source_books
 from stockflow.sources.tables import Inputs
 
+log = logging.getLogger(__name__)
+
 # Run date of the packaged daily jobs; every job also accepts another one.
 RUN_DATE = dt.date(2024, 3, 1)
 # Date of the single-day snapshot lookup job.
@@ -39,6 +42,10 @@ def _stock_lines(spark: SparkSession, folder: str) -> DataFrame:
     return stock_report.typed_lines(Inputs(spark, folder).stock_rows)
 
 
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out or runtime.scratch_path(spark, name)
+
+
 # Stock report -------------------------------------------------------------
 
 
@@ -75,8 +82,12 @@ def negative_stock_lines(spark: SparkSession, folder: str) -> DataFrame:
     return stock.negative_stock_lines(stock.warehouse_stock(_stock_lines(spark, folder)))
 
 
-def stock_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return stock_report.stock_line_quarantine(Inputs(spark, folder).stock_rows)
+def stock_line_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write unusable report lines to their own table; returns it."""
+    bad = stock_report.stock_line_quarantine(Inputs(spark, folder).stock_rows)
+    out = _out(spark, out, "quarantine")
+    sinks.overwrite_table(bad, out)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 def repeated_stock_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,24 +260,33 @@ def stock_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
     return history.stock_trend_slope(snapshots.history_series(_history(spark, folder)))
 
 
-def history_report(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = _context(spark, folder, None)
-    general_series = runtime.cut_lineage(
-        snapshots.history_series(ctx.history).join(ctx.general, "codigo", "left_semi")
-    )
-    return history.history_report(general_series, ctx.general, ctx.master, TREND_POINTS)
+def history_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the stock of general products by date, as a table and a workbook; returns their trend."""
+    ctx, out = _context(spark, folder, None), _out(spark, out, "history-report")
+    series = runtime.stored(snapshots.history_series(ctx.history).join(ctx.general, "codigo", "left_semi"), "general-history")
+    table = outputs.write_history_report(ctx, series, f"{out}/table")
+    if table is not None:
+        books.write_history_book(table, f"{out}/workbook").collect()
+    return history.history_report(series, ctx.general, ctx.master, TREND_POINTS)
 
 
 # Consolidated table and its reports --------------------------------------
 
 
-def consolidate_stock(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    return _context(spark, folder, as_of).consolidated
+def consolidate_stock(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """One row per master product; the table in `out` also has columns for each warehouse."""
+    ctx = _context(spark, folder, as_of)
+    consolidated = runtime.stored(ctx.consolidated, "consolidated")
+    outputs.write_consolidated(ctx, consolidated, _out(spark, out, "consolidated-table"))
+    return consolidated
 
 
-def line_report(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+def line_report(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Write the ranked report of each active line to a folder of its own; returns all of them."""
     ctx = _context(spark, folder, as_of)
-    return reports.line_report(ctx.consolidated, ctx.catalog, ctx.lines)
+    consolidated = runtime.stored(ctx.consolidated, "consolidated")
+    written = outputs.write_line_report(ctx, consolidated, _out(spark, out, "line-report"))
+    return reports.line_report(consolidated, ctx.catalog, ctx.lines) if written is None else written.drop("posicion")
 
 
 def stock_out_report(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
@@ -284,9 +304,12 @@ def specials_report(spark: SparkSession, folder: str, as_of: dt.date | None = No
     return reports.specials_report(ctx.consolidated, ctx.catalog)
 
 
-def search_feed(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+def search_feed(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Write the products of the active lines with their search keywords as JSON; returns them."""
     ctx = _context(spark, folder, as_of)
-    return reports.search_feed(ctx.consolidated, ctx.lines)
+    consolidated = runtime.stored(ctx.consolidated, "consolidated")
+    written = outputs.write_search_feed(ctx, consolidated, _out(spark, out, "search-feed"))
+    return reports.search_feed(consolidated, ctx.lines) if written is None else written
 
 
 def keyword_index(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
@@ -299,8 +322,12 @@ def stock_feed_records(spark: SparkSession, folder: str, as_of: dt.date | None =
     return reports.stock_feed_records(ctx.consolidated, ctx.catalog, ctx.lines, ctx.live_stock, ctx.warehouses())
 
 
-def stock_feed(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    return reports.explode_records(stock_feed_records(spark, folder, as_of))
+def stock_feed(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Publish the nested feed as JSON if every record is valid; returns its records by warehouse."""
+    records = runtime.stored(stock_feed_records(spark, folder, as_of), "feed-records")
+    if not sinks.publish_if_valid(records, _out(spark, out, "stock-feed"), reports.feed_violations):
+        log.error("the stock feed has invalid records; the feed published before stays")
+    return reports.explode_records(records)
 
 
 def line_summary(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
@@ -328,18 +355,12 @@ def approx_stock_quantiles(spark: SparkSession, folder: str, as_of: dt.date | No
 # Sinks, backfills and the daily run --------------------------------------
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out or runtime.scratch_path(spark, name)
-
-
 def stage_counts(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     return daily.stage_counts(_context(spark, folder, as_of))
 
 
 def daily_snapshot(master: DataFrame, reference: DataFrame) -> DataFrame:
     """(codigo, stock) for every master code: the report's reference stock, else 0."""
-    from pyspark.sql import functions as F
-
     return master.select("codigo").join(reference.select("codigo", "stock_referencial"), "codigo", "left").select(
         "codigo", F.coalesce("stock_referencial", F.lit(0)).cast("bigint").alias("stock")
     )
@@ -358,8 +379,6 @@ def write_daily_snapshot(
     first = stock.reference_stock(ctx.first_lines)
     sinks.write_daily_snapshot(daily_snapshot(ctx.master, first), store, ctx.as_of)
     sinks.write_daily_snapshot(daily_snapshot(ctx.master, ctx.live_reference), store, ctx.as_of)
-    from pyspark.sql import functions as F
-
     return sinks.read_snapshot_store(spark, store).where(F.col("snapshot_date") == F.lit(ctx.as_of))
 
 
@@ -412,23 +431,10 @@ def stock_feed_changes(spark: SparkSession, folder: str, out: str | None = None)
 
 def export_workbooks(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
     """Write the line report as one workbook per line; returns the manifest."""
-    from pyspark.sql import functions as F
-
-    from stockflow.functions.naming import sheet_name, table_name
-
     ctx = _context(spark, folder, as_of)
     table = reports.line_report(ctx.consolidated, ctx.catalog, ctx.lines)
-    return workbooks.export_workbooks(
-        table.withColumn("_sheet", sheet_name("linea")).withColumn("_table", table_name("linea")),
-        _out(spark, out, "workbooks"),
-        "linea",
-        ["orden_reporte"],
-        list(reports.LINE_REPORT_LABELS),
-        labels=list(reports.LINE_REPORT_LABELS.values()),
-        widths=reports.column_widths(table),
-        sheet_col="_sheet",
-        table_col="_table",
-    ).withColumn("archivo", F.regexp_extract("archivo", r"([^/]+)$", 1))
+    manifest = books.write_line_books(table, _out(spark, out, "workbooks"))
+    return manifest.withColumn("archivo", F.regexp_extract("archivo", r"([^/]+)$", 1))
 
 
 def specials_history_workbooks(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stockflow import jobs
+from stockflow.plans.context import DailyContext
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -35,12 +36,12 @@ def test_no_python_in_core_plans(spark, data_dir, name):
 
 
 def test_history_lookup_reaches_the_scan(spark, data_dir):
-    plan = plan_of(jobs.consolidate_stock(spark, str(data_dir / "sf0.001")))
+    plan = plan_of(DailyContext(spark, str(data_dir / "sf0.001"), jobs.RUN_DATE).consolidated)
     assert "PushedFilters: [In(file_name, [stock_snapshot_2024-02-23.json,stock_snapshot_2024-02-29.json])" in plan
 
 
 def test_live_report_filter_reaches_the_scan(spark, data_dir):
-    plan = plan_of(jobs.consolidate_stock(spark, str(data_dir / "sf0.001")))
+    plan = plan_of(DailyContext(spark, str(data_dir / "sf0.001"), jobs.RUN_DATE).consolidated)
     assert "PushedFilters: [IsNotNull(captured_at), GreaterThanOrEqual(captured_at" in plan
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockflow import runtime
 from stockflow.operators import barcodes, changes, history, quality, sketches, stock
-from stockflow.plans import backfill, books, daily, feed_updates, outputs, reports, valuation
+from stockflow.plans import backfill, books, catch_up, daily, feed_updates, outputs, reports, valuation
 from stockflow.sinks import store as sinks
 from stockflow.plans.context import DailyContext
 from stockflow.sources import catalogs, landing, snapshots, stock_report
@@ -402,6 +402,12 @@ def consolidate_backfill(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(out).select("as_of", "codigo", "stock_referencial", "stock_ayer", "stock_hace_una_semana")
 
 
+def catch_up_runs(spark: SparkSession, folder: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """The reports of every day that has a stock report, each with the snapshots of the days before; returns all specials."""
+    out = _out(spark, out, "catch-up")
+    return catch_up.catch_up(_context(spark, folder, None), out, store or f"{out}/snapshots")
+
+
 def _complete_history(i: Inputs, master: DataFrame) -> DataFrame:
     """Stock per product and date: from snapshot files, and from reports for dates without one."""
     return backfill.combined_history(snapshots.scan_snapshots(i.snapshot_entries), backfill.backfill_snapshots(i.stock_rows, master))

@@ -63,6 +63,22 @@ def history_at_offsets(history: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def product_attributes(master: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per master code with its catalog attributes; codes in no catalog get defaults."""
+    return master.join(catalog_by_code(catalog).drop("source"), "codigo", "left").select(
+        "codigo",
+        "nombre",
+        "linea",
+        "ean",
+        "ean_14",
+        "precio",
+        "can_kg_um",
+        F.coalesce("orden", F.lit(0)).cast("bigint").alias("orden"),
+        F.coalesce("u_por_caja", F.lit(1)).cast("bigint").alias("u_por_caja"),
+        F.coalesce("motivo", F.lit("")).alias("motivo"),
+    )
+
+
 def consolidate(
     master: DataFrame,
     catalog: DataFrame,
@@ -79,11 +95,10 @@ def consolidate(
     and `previous` the previous run's (codigo, stock), if any. Stock of codes
     unknown to the master is dropped by the left joins.
     """
-    cat = catalog_by_code(catalog).drop("source")
+    attributes = product_attributes(master, catalog)
     hist = history_at_offsets(history, as_of)
     out = (
-        master.join(cat, "codigo", "left")
-        .join(live_reference.select("codigo", "stock_referencial"), "codigo", "left")
+        attributes.join(live_reference.select("codigo", "stock_referencial"), "codigo", "left")
         .join(hist, "codigo", "left")
     )
     if previous is not None:
@@ -91,16 +106,7 @@ def consolidate(
     else:
         out = out.withColumn("stock_antes", F.lit(None).cast("bigint"))
     return out.select(
-        "codigo",
-        "nombre",
-        "linea",
-        "ean",
-        "ean_14",
-        "precio",
-        "can_kg_um",
-        F.coalesce("orden", F.lit(0)).cast("bigint").alias("orden"),
-        F.coalesce("u_por_caja", F.lit(1)).cast("bigint").alias("u_por_caja"),
-        F.coalesce("motivo", F.lit("")).alias("motivo"),
+        *attributes.columns,
         *[
             F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
             for c in ("stock_referencial", "stock_antes", "stock_ayer", "stock_hace_una_semana")

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the backfills and the day's snapshot (used by the tests)."""
 
-from stockflow.functions.sql_rules import HISTORY_CTE, MASTER_CTE, STOCK_LINES_CTE, live_report_cte, with_ctes
+from stockflow.functions.sql_rules import CATALOG_CTE, HISTORY_CTE, MASTER_CTE, STOCK_LINES_CTE, live_report_cte, with_ctes
 
 _DAYS = """
 days AS (
@@ -52,3 +52,27 @@ totals AS (
 ),
 paced AS (SELECT *, salidas / nullif(ultima_fecha - primera_fecha, 0) AS salida_diaria FROM totals)
 SELECT *, greatest(stock, 0) / nullif(salida_diaria, 0) AS dias_cobertura FROM paced"""
+
+CATCH_UP_RUNS_SQL = with_ctes(STOCK_LINES_CTE, MASTER_CTE, CATALOG_CTE, HISTORY_CTE, _DAYS) + """
+, store AS (
+  SELECT snapshot_date, codigo, CAST(trunc(stock) AS BIGINT) AS stock FROM series
+  UNION ALL
+  SELECT d.fecha, m.codigo, coalesce(r.stock_referencial, 0)
+  FROM days d CROSS JOIN master m
+  LEFT JOIN reference_stock r ON r.report_id = d.live_id AND r.codigo = m.codigo
+  WHERE d.fecha NOT IN (SELECT DISTINCT snapshot_date FROM series)
+),
+known AS (
+  SELECT d.fecha, m.codigo, m.nombre, coalesce(c.u_por_caja, 1) AS u_por_caja, coalesce(r.stock_referencial, 0) AS ves,
+         coalesce(y.stock, 0) AS ayer, coalesce(w.stock, 0) AS semana
+  FROM days d CROSS JOIN master m
+  LEFT JOIN catalog_first c USING (codigo)
+  LEFT JOIN reference_stock r ON r.report_id = d.live_id AND r.codigo = m.codigo
+  LEFT JOIN store y ON y.snapshot_date = d.fecha - INTERVAL 1 DAY AND y.codigo = m.codigo
+  LEFT JOIN store w ON w.snapshot_date = d.fecha - INTERVAL 7 DAY AND w.codigo = m.codigo
+)
+SELECT d.fecha AS as_of, s.src_row, s.codigo, k.nombre, coalesce(k.u_por_caja, 0) AS u_por_caja, coalesce(k.ayer, 0) AS stock_ayer,
+       coalesce(k.semana, 0) AS stock_hace_una_semana, s.motivo, coalesce(k.ves, 0) AS VES_disponible,
+       coalesce(k.ves - k.ayer, 0) AS Diferencia_Hoy_Ayer
+FROM days d CROSS JOIN catalog s LEFT JOIN known k ON k.fecha = d.fecha AND k.codigo = s.codigo
+WHERE s.source = 'special'"""

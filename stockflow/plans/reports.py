@@ -7,6 +7,7 @@ Python per row. Line membership is an exact, case-sensitive equi-join on
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -77,28 +78,33 @@ def stock_out_report(consolidated: DataFrame, catalog: DataFrame, lines: DataFra
     )
 
 
-def specials_report(consolidated: DataFrame, catalog: DataFrame) -> DataFrame:
+def specials_report(consolidated: DataFrame, catalog: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
     """Every special-catalog row, repeats and unknown codes included.
 
     Known codes take name, units per case and history from the consolidated
     table; unknown codes get a null name and zeros. `VES_disponible` is the
     live reference stock and `Diferencia_Hoy_Ayer` its change since the
-    yesterday snapshot.
+    yesterday snapshot. With `days`, `consolidated` has rows for each as_of,
+    and the report is made for all of these days.
     """
-    template = catalog.where(F.col("source") == "special").select("src_row", "codigo", "motivo")
+    template, keys = catalog.where(F.col("source") == "special").select("src_row", "codigo", "motivo"), ["codigo"]
+    if days is not None:
+        template = template.withColumn("as_of", F.explode(F.array(*map(F.lit, days)).cast("array<date>")))
+        keys = ["as_of", "codigo"]
     known = consolidated.select(
-        "codigo",
+        *keys,
         "nombre",
         F.col("u_por_caja").alias("_u"),
         "stock_ayer",
         "stock_hace_una_semana",
         F.col("stock_referencial").alias("VES_disponible"),
     )
-    joined = template.join(known, "codigo", "left")
+    joined = template.join(known, keys, "left")
     zero = F.lit(0).cast("bigint")
     ves = F.coalesce("VES_disponible", zero)
     ayer = F.coalesce("stock_ayer", zero)
     return joined.select(
+        *keys[:-1],
         "src_row",
         "codigo",
         "nombre",

@@ -80,13 +80,15 @@ def publish_partitions(df: DataFrame, store: str, column: str) -> list:
     """Write every `column` value of `df` as a partition, skipping existing ones.
 
     One Spark job writes all new partitions to staging; each is then renamed
-    into place on its own, so existing partitions are never touched.
+    into place on its own, so existing partitions are never touched. Rows are
+    first gathered by value, large values over several tasks, so that a
+    partition gets few files.
     """
     spark = df.sparkSession
     staging = f"{store.rstrip('/')}/{STAGING}/batch-{uuid.uuid4().hex}"
     existing = set(partition_values(spark, store, column))
     fresh = df.where(~F.col(column).isin(list(existing))) if existing else df
-    fresh.write.partitionBy(column).parquet(staging)
+    fresh.hint("rebalance", column).write.partitionBy(column).parquet(staging)
     published = []
     s, fs = _path(spark, staging)
     for status in fs.listStatus(s):
@@ -135,7 +137,7 @@ def write_daily_snapshot(snapshot: DataFrame, store: str, day: dt.date) -> bool:
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet table; with partitions, only those present in `df`."""
-    writer = df.write.mode("overwrite")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)

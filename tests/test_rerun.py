@@ -7,6 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+import golden
 from stockflow import jobs
 from stockflow.functions.naming import warehouse_labels
 from stockflow.operators.barcodes import connected_codes
@@ -43,6 +44,29 @@ def test_second_day_sees_the_first_days_snapshot(spark, data_dir, tmp):
     assert first == second and any(first.values())
 
 
+def test_catching_up_gives_each_day_the_stock_of_the_day_before(spark, tmp):
+    golden.write_tables(spark, f"{tmp}/tables")
+    rows = spark.read.parquet(f"{tmp}/tables/stock_report_rows.parquet")
+    # Made-up later days: 9 January has 20 more of each product, 11 January has the same as the first.
+    for days, more in ((1, 20), (3, 0)):
+        later = {c: F.col(c) + F.expr(f"INTERVAL {days} DAYS") for c in ("captured_at", "landed_at")}
+        plus = F.coalesce(F.col("disponible").try_cast("double") + more, F.lit(0.0)).cast("string")
+        rows.withColumns({**later, "report_id": F.col("report_id") + days, "disponible": plus}).write.parquet(f"{tmp}/later{days}")
+    rows.unionByName(spark.read.parquet(f"{tmp}/later1", f"{tmp}/later3")).write.parquet(f"{tmp}/all")
+    shutil.move(f"{tmp}/tables/stock_report_rows.parquet", f"{tmp}/old.parquet")
+    shutil.move(f"{tmp}/all", f"{tmp}/tables/stock_report_rows.parquet")
+
+    def run():
+        found = jobs.catch_up_runs(spark, f"{tmp}/tables", f"{tmp}/out", f"{tmp}/store").where("codigo = 'A1'").collect()
+        return {r["as_of"].day: (r["stock_ayer"], r["stock_hace_una_semana"], r["VES_disponible"], r["Diferencia_Hoy_Ayer"]) for r in found}
+
+    assert run() == {8: (6, 20, 8, 2), 9: (8, 5, 28, 20), 11: (0, 6, 8, 8)}
+    assert run() == {8: (6, 20, 8, 2), 9: (8, 5, 28, 20), 11: (0, 6, 8, 8)}
+    summary = {(r["as_of"].day, r["output"]): r["rows"] for r in spark.read.parquet(f"{tmp}/out/summary").collect()}
+    assert summary == {(d, o): n for d in (8, 9, 11) for o, n in {"consolidated": 4, "line_report": 2, "specials_report": 3}.items()}
+    assert "2024-01-11" in spark.read.parquet(f"{tmp}/out/history_report").columns
+
+
 def test_warehouse_names_that_clash_or_have_dots(spark):
     names = ["ALM.01", "VES", "ves"]
     assert warehouse_labels(names) == {"ALM.01": "ALM.01", "VES": "VES", "ves": "ves_2"}

@@ -16,6 +16,7 @@ different windows are taken for equal.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import compress
@@ -227,6 +228,8 @@ def cut_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // CUT_BYTES + 1
+    while math.gcd(buckets, 30) > 1:  # so that ids in steps of 2, 3, 5 or 10 reach every bucket
+        buckets += 1
     schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     names = docs.columns
 

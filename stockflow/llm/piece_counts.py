@@ -25,11 +25,14 @@ REMEMBERED = 1_000_000
 
 
 def read_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
-    """The pieces that start a word and those that continue one, from a byte-level tokenizer file."""
+    """The pieces that start a word and those that continue one, from a byte-level tokenizer file.
+
+    A space mark alone starts a word as an empty piece.
+    """
     with open(path, encoding="utf-8") as f:
         pieces = json.load(f)["model"]["vocab"]
     known = byte_of_character()
-    starting = [p[1:] for p in pieces if p.startswith(SPACE_MARK) and len(p) > 1]
+    starting = [p[1:] for p in pieces if p.startswith(SPACE_MARK)]
     continuing = [p for p in pieces if not p.startswith(SPACE_MARK)]
     return tuple([bytes(known[c] for c in p) for p in some] for some in (starting, continuing))
 
@@ -37,6 +40,8 @@ def read_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
 class PieceCounter(dict):
     """Maps a word to the number of its pieces; counts are made when first asked for.
 
+    An empty starting piece stands for the space before a word: where no other
+    starting piece fits, it is a piece of its own and the word goes on after it.
     A word that the vocabulary can't spell is one unknown piece.
     """
 
@@ -57,6 +62,8 @@ class PieceCounter(dict):
                 ends[node] = ends[node] or node > 1
         self.link: list[int] = [-1] * len(self.next)
         self.popped = [0] * len(self.next)
+        if b"" in starting:
+            self.link[0], self.popped[0] = 1, 1
         todo = deque([0, 1])
         while todo:
             parent = todo.popleft()

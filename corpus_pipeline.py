@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import host_quality, length_buckets, mixing, repeats, simhash
+from stockflow.llm.tokens import tokenizer_file
 from stockflow.runtime import stored
 
 
@@ -31,12 +32,12 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document once, and those of small sources up to twice."""
-    return mixing.mixture(docs, max_repeats=2.0).select(docs.columns)
+    return mixing.mixture(docs, tokenizer_file(), max_repeats=2.0).select(docs.columns)
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sequences in batches of like length."""
-    return length_buckets.packed_documents(docs)
+    return length_buckets.packed_documents(docs, tokenizer_file())
 
 
 STAGES = [

@@ -9,20 +9,24 @@ take as many sequences as the token budget allows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from stockflow.llm.words import small_batches, utf8_rows, word_count
+from stockflow.llm.token_planes import WordIds
+from stockflow.llm.tokens import token_widths
+from stockflow.llm.words import small_batches, utf8_rows
+from stockflow.runtime import stored
 
 #: Tokens that are numbered together on average; only their last batch can be smaller than its budget.
 SLICE_TOKENS = 1 << 22
 PIECES = "doc_id bigint, piece int, n_tokens int, text string"
-WORD = re.compile(rb"[^ \t-\r]+")
+#: A character has up to four bytes, each of which can be a token.
+LEAST_TOKENS = 4
 
 
 def best_bounds(counts: dict[int, int], buckets: int) -> list[int]:
@@ -46,29 +50,36 @@ def best_bounds(counts: dict[int, int], buckets: int) -> list[int]:
     return bounds[::-1]
 
 
-def length_counts(docs: DataFrame, max_tokens: int) -> dict[int, int]:
-    """How many sequences have each length; at most max_tokens + 1 lengths."""
-    n = docs.select(word_count("text").alias("n"))
-    whole, rest = F.floor(F.col("n") / max_tokens), F.col("n") % max_tokens
-    rows = n.select(F.explode(F.array(F.struct(F.lit(max_tokens).cast("bigint").alias("length"), whole.alias("n")), F.struct(rest.alias("length"), ((rest > 0) | (F.col("n") == 0)).cast("bigint").alias("n")))).alias("x"))
-    return {r[0]: r[1] for r in rows.groupBy("x.length").agg(F.sum("x.n")).collect() if r[1]}
+def pieces_of(text: bytes, widths: np.ndarray, max_tokens: int) -> Iterator[tuple[int, bytes]]:
+    """(tokens, bytes) of a text cut after every `max_tokens` tokens, or up to three fewer where that is inside a character.
+
+    `widths` are the bytes of each of its tokens.
+    """
+    ends, at = np.append(0, np.cumsum(widths)), 0
+    while at < len(widths):
+        end = min(at + max_tokens, len(widths))
+        while end < len(widths) and text[ends[end]] & 0xC0 == 0x80:
+            end -= 1
+        yield end - at, text[ends[at] : ends[end]]
+        at = end
 
 
-def sequences(docs: DataFrame, max_tokens: int) -> DataFrame:
-    """(doc_id, piece, n_tokens, text): texts cut after every `max_tokens` words; white space before a cut is left out."""
+def sequences(docs: DataFrame, tokenizer_path: str, max_tokens: int) -> DataFrame:
+    """(doc_id, piece, n_tokens, text): texts in pieces of at most `max_tokens` tokens, which together are the whole text."""
+    with open(tokenizer_path, encoding="utf-8") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_str(shared.value)
+        ids, widths = WordIds(tokenizer), token_widths(tokenizer)
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8_rows(batch.column("text")), strict=True):
-                n = len(text.split())
-                if n <= max_tokens:
-                    rows.append((doc_id, 0, n, text))
-                    continue
-                spans = [m.span() for m in WORD.finditer(text)]
-                for i in range(0, n, max_tokens):
-                    some = spans[i : i + max_tokens]
-                    rows.append((doc_id, i // max_tokens, len(some), text[some[0][0] : some[-1][1]]))
+                tokens = np.frombuffer(ids.of_text(text.decode()), "<u4")
+                if len(tokens) <= max_tokens:
+                    rows.append((doc_id, 0, len(tokens), text))
+                else:
+                    rows += [(doc_id, i, *piece) for i, piece in enumerate(pieces_of(text, widths[tokens], max_tokens))]
             columns = list(zip(*rows, strict=True)) or [()] * 4
             kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
             arrays = [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
@@ -85,20 +96,22 @@ def by_bound(bounds: list[int], values: dict[int, int]) -> Column:
     return chosen
 
 
-def packed_documents(docs: DataFrame, max_tokens: int = 2048, buckets: int = 16, batch_tokens: int = 65_536, seed: int = 42) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, buckets: int = 16, batch_tokens: int = 65_536, seed: int = 42) -> DataFrame:
     """(doc_id, piece, n_tokens, text, bucket_tokens, batch, place): every sequence with its place in a batch.
 
-    Tokens are words. A batch is named by bucket_tokens, the length that its
+    Tokens are those of the whole text's encoding. A batch is named by bucket_tokens, the length that its
     sequences are padded to, and batch; it has at most `batch_tokens` tokens
-    with padding, or one sequence. Order is random but repeatable. Null, empty
-    and blank texts are sequences of length 0. Repeated rows are packed as
+    with padding, or one sequence. Order is random but repeatable. Null and
+    empty texts are sequences of length 0. Repeated rows are packed as
     often as they occur. Other columns are left out.
     """
-    counts = length_counts(docs, max_tokens)
+    if max_tokens < LEAST_TOKENS:
+        raise ValueError(f"max_tokens must be at least {LEAST_TOKENS}")
+    pieces = stored(sequences(docs, tokenizer_path, max_tokens), "sequences")
+    counts = {r[0]: r[1] for r in pieces.groupBy("n_tokens").count().collect()}  # at most max_tokens + 1 lengths
     bounds = best_bounds(counts, buckets)
     rows = {b: sum(n for length, n in counts.items() if a < length <= b) for a, b in zip([-1, *bounds], bounds, strict=False)}
     slices = {b: n * b // SLICE_TOKENS + 1 for b, n in rows.items()}
-    pieces = sequences(docs, max_tokens)
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "text")
     pieces = pieces.withColumns({"bucket_tokens": by_bound(bounds, {b: b for b in bounds}), "_draw": draw})
     pieces = pieces.withColumn("_slice", F.pmod("_draw", by_bound(bounds, slices)))

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.words import word_count
+from stockflow.llm.tokens import token_counter
 from stockflow.runtime import stored
 
 #: Tokens in a block on average.
@@ -65,11 +65,10 @@ def block_rank(seed: int, number: Column) -> Column:
     return F.xxhash64(F.lit(seed), F.lit("block"), number)
 
 
-def mixture(docs: DataFrame, source: str = "source", max_repeats: float = 2.0, max_entropy: float = 1.0, seed: int = 42) -> DataFrame:
+def mixture(docs: DataFrame, tokenizer_path: str, source: str = "source", max_repeats: float = 2.0, max_entropy: float = 1.0, seed: int = 42) -> DataFrame:
     """`docs` once for each time that a document is read, with the columns pass (from 1), block and mix_order.
 
-    Tokens are words. Rows of equal mix_order belong to one block, and sorting
-    by it mixes the sources in proportion to their weights. Every document is
+    Rows of equal mix_order belong to one block, and sorting by it mixes the sources in proportion to their weights. Every document is
     in pass 1. Rows without a source form a source. Null and empty texts have
     no tokens and stay with their pass. Equal rows stay together. Columns named
     pass, block and mix_order are replaced.
@@ -77,7 +76,8 @@ def mixture(docs: DataFrame, source: str = "source", max_repeats: float = 2.0, m
     docs = docs.drop("pass", "block", "mix_order")
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "text")])
     part = F.shiftrightunsigned(draw, 11) / F.lit(float(2**53))
-    sized = stored(docs.select(F.col(source).alias("source"), draw.alias("draw"), part.alias("part"), word_count("text").alias("n_tokens")), "sized-documents")
+    n_tokens = token_counter(docs.sparkSession, tokenizer_path)
+    sized = stored(docs.select(F.col(source).alias("source"), draw.alias("draw"), part.alias("part"), n_tokens("text").alias("n_tokens")), "sized-documents")
     sources = stored(token_shares(sized), "sources")
     exponent, largest = found_exponent(sources, max_repeats, max_entropy)
     repeats = F.pow(F.col("tokens") / F.lit(largest), F.lit(exponent - 1))

@@ -5,12 +5,11 @@ Every function takes a session and the folder of tables and returns a DataFrame.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import host_quality, length_buckets, mixing, piece_counts, repeats, sharding, simhash, token_planes, vector_search, warc
+from stockflow.llm.tokens import tokenizer_file
 from stockflow.runtime import scratch_path
 
 END_ID = 2
@@ -21,13 +20,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as files of compressed id planes; per document, where its ids are and their checksum."""
-    index = token_planes.write_token_files(_table(spark, folder, "documents"), scratch_path(spark, "token-planes"), _tokenizer_path(), END_ID)
+    index = token_planes.write_token_files(_table(spark, folder, "documents"), scratch_path(spark, "token-planes"), tokenizer_file(), END_ID)
     return token_planes.read_token_files(index)
 
 
@@ -39,12 +34,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are read in which pass so that small sources weigh more, up to twice their size."""
-    return mixing.mixture(_table(spark, folder, "documents")).select("doc_id", "source", "pass", "block", "mix_order")
+    return mixing.mixture(_table(spark, folder, "documents"), tokenizer_file()).select("doc_id", "source", "pass", "block", "mix_order")
 
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as batches of sequences of like length, with the least padding."""
-    return length_buckets.packed_documents(_table(spark, folder, "documents"))
+    return length_buckets.packed_documents(_table(spark, folder, "documents"), tokenizer_file())
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +58,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many word pieces each document has, under greedy longest match."""
-    return piece_counts.piece_counts(_table(spark, folder, "documents"), piece_counts.read_vocabulary(_tokenizer_path()))
+    return piece_counts.piece_counts(_table(spark, folder, "documents"), piece_counts.read_vocabulary(tokenizer_file()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

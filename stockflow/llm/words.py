@@ -9,8 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -31,11 +29,6 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
             yield batch.slice(start, rows)
 
 
-@F.arrow_udf(LongType())
-def word_count(texts: pa.Array) -> pa.Array:
-    return pa.array([len(t.split()) for t in utf8_rows(texts)], pa.int64())
-
-
 def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write visible Latin-1 bytes as they are and the rest from U+0100 on, in order."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -37,6 +38,11 @@ def odd_texts() -> list[str | None]:
     ]
 
 
+@pytest.fixture(scope="session")
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 @pytest.fixture(scope="session")
 def documents(spark):
     """doc_id, text and more; every tenth row twice, and one without an id."""

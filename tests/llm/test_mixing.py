@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stockflow.llm import mixing
 
@@ -19,20 +20,21 @@ def sources(spark):
 
 
 @pytest.mark.parametrize("max_repeats", [1.0, 2.0, 3.5])
-def test_sources_reach_their_budgets(sources, max_repeats, monkeypatch):
+def test_sources_reach_their_budgets(sources, tokenizer_path, max_repeats, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 400)
-    mixed = mixing.mixture(sources, max_repeats=max_repeats)
+    mixed = mixing.mixture(sources, tokenizer_path, max_repeats=max_repeats)
     assert mixed.columns == ["doc_id", "text", "source", "pass", "block", "mix_order"]
     rows = mixed.collect()
+    size = Tokenizer.from_file(tokenizer_path).encode
     tokens, read, passes = Counter(), Counter(), defaultdict(Counter)
     for r in sources.collect():
-        tokens[r.source] += len(r.text.split())
+        tokens[r.source] += len(size(r.text))
     for r in rows:
-        read[r.source] += len(r.text.split())
+        read[r.source] += len(size(r.text))
         passes[r["pass"]][r.doc_id] += 1
     assert len(passes[1]) == sources.count()
     assert all(set(p.values()) == {1} for p in passes.values())
-    exponent, largest = mixing.found_exponent(mixing.token_shares(sources.withColumn("n_tokens", F.size(F.split("text", " ")) - 1)), max_repeats, 1.0)
+    exponent, largest = mixing.found_exponent(mixing.token_shares(sources.withColumn("n_tokens", F.size(F.split("text", " ")))), max_repeats, 1.0)
     for source, n in tokens.items():
         wanted = n * (n / largest) ** (exponent - 1)
         assert wanted - 14 <= read[source] <= wanted + 1
@@ -48,7 +50,15 @@ def test_entropy_target_limits_the_exponent(sources):
     assert mixing.found_exponent(shares, 1e9, 1.0)[0] == 0
 
 
-def test_odd_rows_stay(documents, no_documents):
-    first = mixing.mixture(documents).where("pass = 1")
+def test_texts_without_spaces_weigh_by_their_tokens(spark, tokenizer_path):
+    rows = [(i, "今天天气很好" * 20 if i % 2 else "two words", "unspaced" if i % 2 else "spaced") for i in range(200)]
+    mixed = mixing.mixture(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), tokenizer_path)
+    rows = Counter(r.source for r in mixed.collect())
+    assert rows["unspaced"] == 100
+    assert 199 <= rows["spaced"] <= 200  # the last document may not fit
+
+
+def test_odd_rows_stay(documents, no_documents, tokenizer_path):
+    first = mixing.mixture(documents, tokenizer_path).where("pass = 1")
     assert first.count() == documents.count()
-    assert mixing.mixture(no_documents).count() == 0
+    assert mixing.mixture(no_documents, tokenizer_path).count() == 0

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 
 import numpy as np
@@ -13,11 +12,6 @@ from stockflow.llm import token_planes
 from stockflow.llm.files import read_file
 
 
-@pytest.fixture(scope="module")
-def tokenizer_path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def test_documents_are_found_at_their_ids(documents, tokenizer_path, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     index = token_planes.write_token_files(documents, str(tmp_path / "ids"), tokenizer_path, 2)

@@ -50,6 +50,12 @@ class Inputs:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def replaced(self, name: str, table: DataFrame) -> Inputs:
+        """The same tables with another one under `name`."""
+        other = Inputs(self.spark, self.folder)
+        other._cache = {**self._cache, name: table}
+        return other
+
     @property
     def stock_rows(self) -> DataFrame:
         return self[STOCK_REPORT_ROWS]

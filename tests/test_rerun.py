@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from stockflow import jobs
 from stockflow.functions.naming import warehouse_labels
 from stockflow.operators.barcodes import connected_codes
 from stockflow.operators.consolidate import consolidated_table
+from stockflow.plans.daily import OUTPUTS
 from stockflow.plans.reports import specials_by_warehouse
 from stockflow.sinks.workbooks import export_workbooks
 from stockflow.sources.workbooks import read_workbooks
@@ -63,8 +65,20 @@ def test_catching_up_gives_each_day_the_stock_of_the_day_before(spark, tmp):
     assert run() == {8: (6, 20, 8, 2), 9: (8, 5, 28, 20), 11: (0, 6, 8, 8)}
     assert run() == {8: (6, 20, 8, 2), 9: (8, 5, 28, 20), 11: (0, 6, 8, 8)}
     summary = {(r["as_of"].day, r["output"]): r["rows"] for r in spark.read.parquet(f"{tmp}/out/summary").collect()}
-    assert summary == {(d, o): n for d in (8, 9, 11) for o, n in {"consolidated": 4, "line_report": 2, "specials_report": 3}.items()}
-    assert "2024-01-11" in spark.read.parquet(f"{tmp}/out/history_report").columns
+    assert summary.keys() == {(d, o) for d in (8, 9, 11) for o in OUTPUTS}
+    assert summary.items() >= {(d, o): n for d in (8, 9, 11) for o, n in {"consolidated": 4, "line_report": 2, "specials_report": 3}.items()}.items()
+    # Every output of every day is what the daily job writes when it runs day by day.
+    for day in (8, 9, 11):
+        caught, daily = f"{tmp}/out/as_of=2024-01-{day:02}", f"{tmp}/daily/{day}"
+        jobs.daily_run(spark, f"{tmp}/tables", dt.date(2024, 1, day), daily, f"{tmp}/daily/store")
+        for name in ("consolidated", "history_report", "line_report", "specials_report", "search_feed", "stock_feed", "stage_counts"):
+            kind = "json" if name.endswith("feed") else "parquet"
+            found, wanted = (spark.read.format(kind).load(f"{folder}/{name}") for folder in (caught, daily))
+            assert found.columns == wanted.columns, (day, name)
+            assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())), (day, name)
+        books = [sorted(p.relative_to(f).as_posix() for p in Path(f).rglob("*.xlsx")) for f in (caught, daily)]
+        assert books[0] == books[1] != []
+    assert "2024-01-11" in spark.read.parquet(f"{tmp}/out/as_of=2024-01-11/history_report").columns
 
 
 def test_warehouse_names_that_clash_or_have_dots(spark):

@@ -77,9 +77,9 @@ def root_intervals(polynomial: list[int], wanted: int, bits: int) -> list[tuple[
 
     An interval goes from a / 2**shift, itself not included, to (a + 1) / 2**shift;
     `above` counts the roots over it. It has one root, or several that
-    agree in their first `bits` bits. All roots have to be real.
+    agree in their first `bits` bits. All roots have to be real and none negative, so none exceeds their sum.
     """
-    size = max((abs(c) for c in polynomial), default=0).bit_length() + 1
+    size = (-polynomial[-2] // polynomial[-1]).bit_length() + 1
     found, todo = [], [(0, -size, roots_above(polynomial, 0, 0), 0)]
     while todo and sum(f[2] for f in found) < wanted:
         a, shift, over_low, over_high = todo.pop()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from stockflow.llm.columns import unused
 from stockflow.llm.words import WHITE_SPACE, utf8_rows
 from stockflow.runtime import stored
 
@@ -118,6 +119,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source", max_host_rate: fl
     """The rows of `docs` that pass, with their columns; texts are measured in place, not shuffled."""
     m = text_measures("text")
     verdicts = host_verdicts(docs.select(F.col(host).alias("host"), m.alias("m")).select("host", rule_broken(F.col("m")).alias("broken")), max_host_rate)
-    good = verdicts.where("host_kept").select(F.col("host").alias("_good_host"))
-    passed = docs.withColumn("_measures", m).where(~base_failed(F.col("_measures"))).drop("_measures")
-    return passed.join(good, F.col(host).eqNullSafe(F.col("_good_host")), "left_semi")
+    measured, good_host = unused(docs, "_measures", "_good_host")
+    good = verdicts.where("host_kept").select(F.col("host").alias(good_host))
+    passed = docs.withColumn(measured, m).where(~base_failed(F.col(measured))).drop(measured)
+    return passed.join(good, F.col(host).eqNullSafe(F.col(good_host)), "left_semi")

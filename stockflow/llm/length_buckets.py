@@ -24,6 +24,8 @@ from stockflow.runtime import stored
 
 #: Tokens that are numbered together on average; only their last batch can be smaller than its budget.
 SLICE_TOKENS = 1 << 22
+#: What a row counts for there besides its tokens, so that empty texts are spread too.
+ROW_TOKENS = 16
 PIECES = "doc_id bigint, piece int, n_tokens int, text string"
 #: A character has up to four bytes, each of which can be a token.
 LEAST_TOKENS = 4
@@ -67,15 +69,16 @@ def pieces_of(text: bytes, widths: np.ndarray, max_tokens: int) -> Iterator[tupl
 def sequences(docs: DataFrame, tokenizer_path: str, max_tokens: int) -> DataFrame:
     """(doc_id, piece, n_tokens, text): texts in pieces of at most `max_tokens` tokens, which together are the whole text."""
     with open(tokenizer_path, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        data = f.read()
+    shared = docs.sparkSession.sparkContext.broadcast((data, token_widths(Tokenizer.from_str(data))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        ids, widths = WordIds(tokenizer), token_widths(tokenizer)
+        data, widths = shared.value
+        ids = WordIds(Tokenizer.from_str(data))
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8_rows(batch.column("text")), strict=True):
-                tokens = np.frombuffer(ids.of_text(text.decode()), "<u4")
+                tokens = np.frombuffer(ids.of_text(text.decode(errors="replace")), "<u4")
                 if len(tokens) <= max_tokens:
                     rows.append((doc_id, 0, len(tokens), text))
                 else:
@@ -111,7 +114,7 @@ def packed_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 204
     counts = {r[0]: r[1] for r in pieces.groupBy("n_tokens").count().collect()}  # at most max_tokens + 1 lengths
     bounds = best_bounds(counts, buckets)
     rows = {b: sum(n for length, n in counts.items() if a < length <= b) for a, b in zip([-1, *bounds], bounds, strict=False)}
-    slices = {b: n * b // SLICE_TOKENS + 1 for b, n in rows.items()}
+    slices = {b: n * (b + ROW_TOKENS) // SLICE_TOKENS + 1 for b, n in rows.items()}
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "text")
     pieces = pieces.withColumns({"bucket_tokens": by_bound(bounds, {b: b for b in bounds}), "_draw": draw})
     pieces = pieces.withColumn("_slice", F.pmod("_draw", by_bound(bounds, slices)))

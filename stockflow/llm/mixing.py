@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.llm.columns import unused
 from stockflow.llm.tokens import token_counter
 from stockflow.runtime import stored
 
@@ -29,9 +30,9 @@ PASSES = 5
 
 
 def token_shares(sized: DataFrame) -> DataFrame:
-    """(source, tokens, blocks): sources without any token count as having one."""
-    tokens = F.greatest(F.sum("n_tokens"), F.lit(1)).alias("tokens")
-    return sized.groupBy("source").agg(tokens).withColumn("blocks", F.ceil(F.col("tokens") / BLOCK_TOKENS))
+    """(source, tokens, blocks): every source has a block."""
+    sources = sized.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
+    return sources.withColumn("blocks", F.greatest(F.ceil(F.col("tokens") / BLOCK_TOKENS), F.lit(1)))
 
 
 def found_exponent(sources: DataFrame, max_repeats: float, max_entropy: float) -> tuple[float, float]:
@@ -71,16 +72,17 @@ def mixture(docs: DataFrame, tokenizer_path: str, source: str = "source", max_re
     Rows of equal mix_order belong to one block, and sorting by it mixes the sources in proportion to their weights. Every document is
     in pass 1. Rows without a source form a source. Null and empty texts have
     no tokens and stay with their pass. Equal rows stay together. Columns named
-    pass, block and mix_order are replaced.
+    pass, block and mix_order are replaced. A source without any token has no weight and is read once.
     """
     docs = docs.drop("pass", "block", "mix_order")
+    drawn_by, part_of, planned = unused(docs, "_draw", "_part", "_plan")
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "text")])
     part = F.shiftrightunsigned(draw, 11) / F.lit(float(2**53))
     n_tokens = token_counter(docs.sparkSession, tokenizer_path)
     sized = stored(docs.select(F.col(source).alias("source"), draw.alias("draw"), part.alias("part"), n_tokens("text").alias("n_tokens")), "sized-documents")
     sources = stored(token_shares(sized), "sources")
-    exponent, largest = found_exponent(sources, max_repeats, max_entropy)
-    repeats = F.pow(F.col("tokens") / F.lit(largest), F.lit(exponent - 1))
+    exponent, largest = found_exponent(sources.where("tokens > 0"), max_repeats, max_entropy)
+    repeats = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / F.lit(largest), F.lit(exponent - 1))).otherwise(1.0)
     plan = sources.select("source", "blocks", F.floor(repeats + 1e-9).alias("whole"), F.floor((repeats - F.floor(repeats + 1e-9)) * F.col("tokens")).alias("budget"))
 
     # The last pass ends in the block with which the source's budget is used up.
@@ -93,14 +95,16 @@ def mixture(docs: DataFrame, tokenizer_path: str, source: str = "source", max_re
     inside = dealt.join(last.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")) & (dealt["block"] == last["block"]))
     used = F.sum("n_tokens").over(Window.partitionBy("source").orderBy("draw")) + F.col("before")
     final = inside.withColumn("used", used).where(F.col("used") <= F.col("budget")).groupBy("source").agg(F.max("draw").alias("last_draw"))
-    ends = last.join(final.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left").select(F.col("source").alias("_source"), F.col("rank").alias("_rank"), "last_draw")
-    plan = stored(plan.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").select(F.col("source").alias("_source"), F.col("blocks").alias("_blocks"), F.col("whole").alias("_whole"), "_rank", F.col("last_draw").alias("_last_draw")), "mixture-plan")
+    ends = last.join(final.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left").select(F.col("source").alias("_source"), "rank", "last_draw")
+    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").select(F.struct("source", "blocks", "whole", "rank", "last_draw").alias(planned))
+    plan = stored(plan, "mixture-plan")
 
-    drawn = docs.withColumns({"_draw": draw, "_part": part}).join(plan, F.col(source).eqNullSafe(F.col("_source")))
-    drawn = drawn.withColumn("block", F.floor(F.col("_part") * F.col("_blocks")))
+    drawn = docs.withColumns({drawn_by: draw, part_of: part}).join(plan, F.col(source).eqNullSafe(F.col(planned)["source"]))
+    found = F.col(planned)
+    drawn = drawn.withColumn("block", F.floor(F.col(part_of) * found["blocks"]))
     rank = block_rank(seed, F.col("block"))
-    again = (rank < F.col("_rank")) | ((rank == F.col("_rank")) & (F.col("_draw") <= F.col("_last_draw")))
-    passes = F.sequence(F.lit(1), (F.col("_whole") + F.coalesce(again, F.lit(False)).cast("int")).cast("int"))
+    again = (rank < found["rank"]) | ((rank == found["rank"]) & (F.col(drawn_by) <= found["last_draw"]))
+    passes = F.sequence(F.lit(1), (found["whole"] + F.coalesce(again, F.lit(False)).cast("int")).cast("int"))
     drawn = drawn.withColumn("pass", F.explode(passes))
     order = F.xxhash64(F.lit(seed), "pass", "block", source).alias("mix_order")
     return drawn.select(*docs.columns, "pass", "block", order)

@@ -17,9 +17,7 @@ different windows are taken for equal.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stockflow.llm.words import utf8_rows
+from stockflow.llm.columns import unused
+from stockflow.llm.words import joined_pieces, utf8_rows
 
 #: Slots of the histogram of first words: a fixed number, whatever the vocabulary.
 SLOTS = 1 << 16
@@ -41,7 +40,6 @@ REMEMBERED = 1 << 17
 #: Bytes of text that are cut together.
 CUT_BYTES = 1 << 23
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-PIECE = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
 
 class WordHashes(dict):
@@ -228,8 +226,9 @@ def cut_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // CUT_BYTES + 1
-    while math.gcd(buckets, 30) > 1:  # so that ids in steps of 2, 3, 5 or 10 reach every bucket
+    while any(buckets % d == 0 for d in range(2, math.isqrt(buckets) + 1)):  # a prime, so that ids in even steps reach every bucket
         buckets += 1
+    dealt_to = unused(docs, "_bucket")[0]
     schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     names = docs.columns
 
@@ -248,8 +247,7 @@ def cut_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
             if a < b:
                 flags = covered(starts[a:b], min_words, total)
                 gone = int(flags.sum())
-                end = text[len(text.rstrip()) :]
-                text = b"".join(compress(PIECE.findall(text), ~flags)) + end
+                text = joined_pieces(text, ~flags)
             kept.append(text if known else None)
             n_words.append(total)
             n_removed.append(gone)
@@ -259,4 +257,4 @@ def cut_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
     bucket = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(buckets)).cast("bigint")
     marks = repeat_places(docs, min_words, buckets).groupBy("_bucket")
-    return docs.withColumn("_bucket", bucket).groupBy("_bucket").cogroup(marks).applyInArrow(cut, schema)
+    return docs.withColumn(dealt_to, bucket).groupBy(dealt_to).cogroup(marks).applyInArrow(cut, schema)

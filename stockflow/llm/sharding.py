@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from stockflow.llm.columns import unused
 from stockflow.runtime import stored
 
 #: Bytes of text in a bucket on average.
@@ -34,26 +35,27 @@ def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 42) -> D
     Columns named shard and slot are replaced.
     """
     docs = docs.drop("shard", "slot")
+    drawn, dealt_to, place_in, first_of = unused(docs, "_draw", "_bucket", "_place", "_first")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     draws = stored(docs.select(draw.alias("draw"), text_size().alias("size")), "draws")
     buckets = (draws.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES + 1
-    bucket = F.pmod("draw", F.lit(buckets)).alias("_bucket")
-    counts = draws.groupBy(bucket).agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = stored(counts.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first")), "buckets")
+    bucket = F.pmod("draw", F.lit(buckets)).alias(dealt_to)
+    counts = draws.groupBy(bucket).agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.orderBy(dealt_to).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = stored(counts.select(dealt_to, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(first_of)), "buckets")
 
     names = docs.columns
 
     def permute(rows: pa.Table) -> pa.Table:
-        draws, ids = rows.column("_draw").to_numpy(), rows.column("doc_id").fill_null(0).to_numpy()
+        draws, ids = rows.column(drawn).to_numpy(), rows.column("doc_id").fill_null(0).to_numpy()
         order = np.lexsort((ids, draws))  # rows arrive in any order after a lost task
         order = order[np.random.default_rng([seed, len(order), int(draws.view(np.uint64).min())]).permutation(len(order))]
-        return rows.take(pa.array(order)).select([*names, "_bucket"]).append_column("_place", pa.array(np.arange(len(order))))
+        return rows.take(pa.array(order)).select([*names, dealt_to]).append_column(place_in, pa.array(np.arange(len(order))))
 
-    schema = StructType([*docs.schema, StructField("_bucket", LongType()), StructField("_place", LongType())])
-    dealt = docs.withColumn("_draw", draw).withColumn("_bucket", F.pmod("_draw", F.lit(buckets)))
-    shuffled = dealt.groupBy("_bucket").applyInArrow(permute, schema).join(firsts, "_bucket")
-    place = F.col("_first") + F.col("_place")
-    placed = shuffled.withColumns({"shard": (place % shards).cast("int"), "slot": F.floor(place / shards)}).drop("_bucket", "_first", "_place")
+    schema = StructType([*docs.schema, StructField(dealt_to, LongType()), StructField(place_in, LongType())])
+    dealt = docs.withColumn(drawn, draw).withColumn(dealt_to, F.pmod(drawn, F.lit(buckets)))
+    shuffled = dealt.groupBy(dealt_to).applyInArrow(permute, schema).join(firsts, dealt_to)
+    place = F.col(first_of) + F.col(place_in)
+    placed = shuffled.withColumns({"shard": (place % shards).cast("int"), "slot": F.floor(place / shards)}).drop(dealt_to, first_of, place_in)
     placed.write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.columns import unused
 from stockflow.llm.words import utf8_rows
 from stockflow.operators.components import connected_components
 from stockflow.runtime import stored
@@ -208,9 +209,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     agree in both, one stays.
     """
     # Plain keys, so that the join and the removal of repeated rows share one shuffle.
-    keys = {"_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64(F.col("doc_id").isNull(), "text")}
+    number, content = unused(docs, "_id", "_text")
+    keys = {number: F.coalesce("doc_id", F.lit(0)), content: F.xxhash64(F.col("doc_id").isNull(), "text")}
     keyed = docs.withColumns(keys)
-    marked = keyed.select(F.col("doc_id").isNull().alias("_last"), "_id", "_text", fingerprint_column("text", shingle_words).alias("fingerprint"))
-    firsts = first_of_groups(stored(marked, "fingerprints"), F.struct("_last", "_id", "_text"), max_bits, group_rows)
-    kept = firsts.select("first._id", "first._text").distinct()
+    found = fingerprint_column("text", shingle_words).alias("fingerprint")
+    marked = keyed.select(F.col("doc_id").isNull().alias("last"), F.col(number).alias("id"), F.col(content).alias("text"), found)
+    firsts = first_of_groups(stored(marked, "fingerprints"), F.struct("last", "id", "text"), max_bits, group_rows)
+    kept = firsts.select(F.col("first.id").alias(number), F.col("first.text").alias(content)).distinct()
     return keyed.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).select(docs.columns)

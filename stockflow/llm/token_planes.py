@@ -14,6 +14,7 @@ last and names finished files only, so files of lost tasks are never read.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from array import array
@@ -34,6 +35,8 @@ ID_BYTES = 4
 BLOCK_IDS = 1 << 16
 #: Encoded words that a task remembers.
 REMEMBERED = 500_000
+#: What byte-level tokenizers take apart before they ask their model, for visible ASCII: contractions, letters, digits, other marks.
+PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+")
 FILE_COLUMNS = "first_doc bigint, path string, n_ids bigint, n_docs bigint"
 
 
@@ -47,51 +50,82 @@ class WordIds(dict):
     Byte-level tokenizers never join a character with the white space that
     follows it, so a text may be cut there and each distinct word be encoded
     once. `lead` is a space, which belongs to the word's first token, or a line
-    feed, which is a token. Letters, a final period or comma, and a line feed
-    are cut here; words with anything else go to the tokenizer as a whole.
+    feed, which is a token. Words of letters, words of visible ASCII characters and words
+    around a line feed are cut here; others go to the tokenizer as a whole.
     """
 
+    joined = staticmethod(b"".join)
+
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    @staticmethod
+    def packed_tokens(tokens: list) -> bytes:
+        return array("I", [t.id for t in tokens]).tobytes()
+
     def __init__(self, tokenizer: Tokenizer, lead: str = " "):
         super().__init__()
         self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
         self.model_text = {byte: character for character, byte in byte_of_character().items()}
         self.marks = {mark: self.ids_of(mark) for mark in ".,\n"}
-        self.lines = self if lead == "\n" else WordIds(tokenizer, "\n")
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.lines = self if lead == "\n" else type(self)(tokenizer, "\n")
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[-1].isspace():
-            raise UnsafeCut
-        if len(self) >= REMEMBERED:
-            self.clear()
-        before, _, after = word.partition("\n")
         if word.isalpha():
             data = self.ids_of(" " + word) if self.lead == " " else self.marks["\n"] + self.ids_of(word)
+        elif not word or word[-1].isspace():
+            raise UnsafeCut
         elif word[-1] in ".," and word[:-1].isalpha():
             data = self[word[:-1]] + self.marks[word[-1]]
-        elif before and after and not before[-1].isspace() and not after[0].isspace():
-            data = self[before] + self.lines[after]
+        elif self.is_visible(word):
+            data = self.ids_of_parts(" " + word) if self.lead == " " else self.marks["\n"] + self.ids_of_parts(word)
         else:
-            data = array("I", self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
+            before, _, after = word.partition("\n")
+            if before and after and not before[-1].isspace() and not after[0].isspace():
+                data = self[before] + self.lines[after]
+            else:
+                data = self.encoded(self.lead + word)
+        if len(self) >= REMEMBERED:
+            self.clear()
         self[word] = data
         return data
 
+    def is_visible(self, word: str) -> bool:
+        """Whether a word has visible ASCII characters only, and none of the tokens that are never cut."""
+        return word.isascii() and word.isprintable() and not any(token in word for token in self.added)
+
+    def ids_of_parts(self, text: str) -> bytes:
+        return self.joined(map(self.ids_of, PARTS.findall(text)))
+
+    def encoded(self, text: str) -> bytes:
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
     def ids_of(self, piece: str) -> bytes:
         """The ids of a text that the tokenizer doesn't cut before it asks its model."""
         if piece.isascii() and piece != "\n":
             visible = piece.replace(" ", self.model_text[0x20])
         else:
             visible = piece.encode().decode("latin-1").translate(self.model_text)
-        return array("I", [t.id for t in self.model.tokenize(visible)]).tobytes()
+        return self.packed_tokens(self.model.tokenize(visible))
 
     def of_text(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:
             if first and first[-1].isspace():
                 raise UnsafeCut
-            head = self.tokenizer.encode(first, add_special_tokens=False).ids
-            return array("I", head).tobytes() + b"".join(map(self.__getitem__, rest))
+            head = self.ids_of_parts(first) if self.is_visible(first) else self.encoded(first)
+            return head + self.joined(map(self.__getitem__, rest))
         except UnsafeCut:
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self.encoded(text)
+
+
+class WordCounts(WordIds):
+    """The same with the number of ids in place of the ids."""
+
+    joined = staticmethod(sum)
+    packed = packed_tokens = staticmethod(len)
 
 
 class PlaneWriter:
@@ -180,7 +214,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             if writer is None:
                 ids, writer = WordIds(Tokenizer.from_str(shared.value)), PlaneWriter(uri)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8_rows(batch.column("text")), strict=True):
-                writer.add(doc_id, ids.of_text(text.decode()) + end)
+                writer.add(doc_id, ids.of_text(text.decode(errors="replace")) + end)
         if writer:
             writer.close()
             yield pa.record_batch({"first_doc": [writer.docs[0]], "path": [uri], "n_ids": [writer.n_ids], "n_docs": [len(writer.docs)]})

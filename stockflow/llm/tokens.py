@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from stockflow.llm.token_planes import ID_BYTES, WordIds
+from stockflow.llm.token_planes import WordCounts
 from stockflow.llm.words import utf8_rows
 
 
@@ -28,9 +28,9 @@ def token_counter(spark: SparkSession, tokenizer_path: str) -> Callable[[str], C
 
     @F.arrow_udf(LongType())
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = WordIds(Tokenizer.from_str(shared.value))
+        counts = WordCounts(Tokenizer.from_str(shared.value))
         for texts in batches:
-            yield pa.array([len(ids.of_text(t.decode(errors="replace"))) // ID_BYTES for t in utf8_rows(texts)], pa.int64())
+            yield pa.array([counts.of_text(t.decode(errors="replace")) for t in utf8_rows(texts)], pa.int64())
 
     return count
 

@@ -40,13 +40,25 @@ def test_round_trip(pages, tmp_path):
     assert all(gzip.decompress(Path(f.path).read_bytes()).startswith(b"WARC/1.1\r\n") for f in files)
 
 
-def test_same_pages_give_same_files(pages, tmp_path):
-    runs = [warc.write_archives(p, str(tmp_path / name), file_bytes=3000).collect() for name, p in (("a", pages), ("b", pages.repartition(4)))]
-    contents = [b"".join(Path(f.path).read_bytes() for f in sorted(run, key=lambda f: f.path)) for run in runs]
-    assert contents[0] == contents[1]
+def test_same_pages_give_same_files(pages, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "STRETCH_BYTES", 20_000)
+    found = []
+    for name, table in (("a", pages), ("b", pages.repartition(7)), ("c", pages.coalesce(1))):
+        files = warc.write_archives(table, str(tmp_path / name), file_bytes=3000).collect()
+        found.append({Path(f.path).name: Path(f.path).read_bytes() for f in files})
+    assert found[0] == found[1] == found[2]
+    assert len({name.split("-")[1] for name in found[0]}) > 2 and len(found[0]) > 5
 
 
-def test_empty_table_and_missing_ids(spark, pages, tmp_path):
+def test_payloads_under_one_page_id_and_pages_without_one(spark, tmp_path):
+    other = PAGE.replace("made-up", "another")
+    rows = [(1, "u", PAGE), (2, "v", PAGE), (2, "v", other), (None, "w", PAGE), (None, None, None)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = warc.read_archives(warc.write_archives(table, str(tmp_path / "w"))).collect()
+    digest = {k: hashlib.sha256(k.encode()).hexdigest() for k in (PAGE, other, "")}
+    expected = [(None, digest[""], "response", None), (None, digest[PAGE], "response", None), (1, digest[PAGE], "response", None), (2, digest[PAGE], "revisit", 1), (2, digest[other], "response", None)]
+    assert {(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in found} == set(expected)
+
+
+def test_empty_table(pages, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), str(tmp_path / "none"))).count() == 0
-    with pytest.raises(Exception, match="no page_id"):
-        warc.write_archives(spark.createDataFrame([(None, "u", "x")], "page_id bigint, url string, html string"), str(tmp_path / "bad"))

@@ -87,7 +87,7 @@ def stock_line_quarantine(spark: SparkSession, folder: str, out: str | None = No
     bad = stock_report.stock_line_quarantine(Inputs(spark, folder).stock_rows)
     out = _out(spark, out, "quarantine")
     sinks.overwrite_table(bad, out)
-    return spark.read.schema(bad.schema).parquet(out)
+    return sinks.read_table(spark, out, schema=bad.schema)
 
 
 def repeated_stock_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,9 @@ def scan_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_at(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
-    return snapshots.snapshot_at(_history(spark, folder), day or SNAPSHOT_LOOKUP_DATE)
+    day = day or SNAPSHOT_LOOKUP_DATE
+    entries = Inputs(spark, folder).snapshot_entries.where(F.col("file_name") == snapshots.snapshot_file_name(day))
+    return snapshots.snapshot_at(snapshots.scan_snapshots(entries), day)
 
 
 def previous_stock_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,11 +284,21 @@ def consolidate_stock(spark: SparkSession, folder: str, as_of: dt.date | None =
 
 
 def line_report(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
-    """Write the ranked report of each active line to a folder of its own; returns all of them."""
-    ctx = _context(spark, folder, as_of)
+    """Write the ranked report of each active line, as a folder of the table and as a workbook; returns all of them."""
+    ctx, out = _context(spark, folder, as_of), _out(spark, out, "line-report")
     consolidated = runtime.stored(ctx.consolidated, "consolidated")
-    written = outputs.write_line_report(ctx, consolidated, _out(spark, out, "line-report"))
-    return reports.line_report(consolidated, ctx.catalog, ctx.lines) if written is None else written.drop("posicion")
+    written = outputs.write_line_report(ctx, consolidated, f"{out}/table")
+    if written is None:
+        return reports.line_report(consolidated, ctx.catalog, ctx.lines)
+    books.write_line_books(written, f"{out}/workbooks").collect()
+    return written.drop("posicion")
+
+
+def line_report_workbook(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Write the line report as workbooks, a sheet for each line; returns every cell read back, by line."""
+    ctx, out = _context(spark, folder, as_of), _out(spark, out, "line-books")
+    table = runtime.stored(reports.line_report(ctx.consolidated, ctx.catalog, ctx.lines), "line-report")
+    return source_books.read_group_cells(spark, out, runtime.stored(books.write_line_books(table, out), "line-books-written")).withColumnRenamed("grupo", "linea")
 
 
 def stock_out_report(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
@@ -299,9 +311,14 @@ def column_widths(spark: SparkSession, folder: str, as_of: dt.date | None = None
     return reports.column_widths(reports.line_report(ctx.consolidated, ctx.catalog, ctx.lines))
 
 
-def specials_report(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    ctx = _context(spark, folder, as_of)
-    return reports.specials_report(ctx.consolidated, ctx.catalog)
+def specials_report(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Write the special codes with the stock of each warehouse, as a table and a workbook; returns their headline figures."""
+    ctx, out = _context(spark, folder, as_of), _out(spark, out, "specials-report")
+    consolidated = runtime.stored(ctx.consolidated, "consolidated")
+    written = outputs.write_specials_report(ctx, consolidated, f"{out}/table")
+    if written is not None:
+        books.write_specials_book(written, f"{out}/workbook", ctx.warehouses()).collect()
+    return reports.specials_report(consolidated, ctx.catalog)
 
 
 def search_feed(spark: SparkSession, folder: str, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:

@@ -56,6 +56,12 @@ def reference_stock(lines: DataFrame, warehouse: str = REFERENCE_WAREHOUSE) -> D
     )
 
 
+def reference_of_warehouses(stock: DataFrame, warehouse: str = REFERENCE_WAREHOUSE) -> DataFrame:
+    """The result of `reference_stock` from that of `warehouse_stock`."""
+    at_reference = F.max(F.when(is_reference("almacen", warehouse), F.col("disponible")))  # one row at most
+    return stock.groupBy("report_id", "captured_at", "codigo").agg(F.coalesce(truncate(at_reference), F.lit(0)).alias("stock_referencial"))
+
+
 def reports(rows: DataFrame) -> DataFrame:
     """One row per report: capture time, UTC capture date and first landing time."""
     return rows.groupBy("report_id").agg(

@@ -45,3 +45,12 @@ UNION ALL SELECT 'Historico VES', fila, 2 + n, CAST(snapshot_date AS VARCHAR), N
 UNION ALL SELECT 'Historico VES', fila, 3 + total, 'Tendencia',
   CASE WHEN total < 7 THEN '➖ Sin Datos Históricos (menos de 7 días)' WHEN latest > base THEN '📈 Aumento'
        WHEN latest < base THEN '📉 Disminución' ELSE '↔️ Se Mantiene' END, NULL FROM trends"""
+
+
+LINE_REPORT_WORKBOOK_SQL = REPORT_CTES + """
+SELECT linea, orden_reporte AS fila, 1 AS columna, 'Orden' AS encabezado, NULL::VARCHAR AS texto, orden_reporte::DOUBLE AS numero FROM line_report
+UNION ALL SELECT linea, orden_reporte, 2, 'Código', codigo, NULL FROM line_report
+UNION ALL SELECT linea, orden_reporte, 3, 'EAN', nullif(ean, ''), NULL FROM line_report
+UNION ALL SELECT linea, orden_reporte, 4, 'Nombre', nullif(nombre, ''), NULL FROM line_report
+UNION ALL SELECT linea, orden_reporte, 5, 'U. x Caja', NULL, u_por_caja FROM line_report
+UNION ALL SELECT linea, orden_reporte, 6, 'Stock VES', NULL, stock_referencial FROM line_report"""

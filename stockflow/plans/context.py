@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stockflow import REFERENCE_WAREHOUSE
 from stockflow.operators.consolidate import consolidate
-from stockflow.operators.stock import live_report_lines, reference_stock, report_lines, warehouse_stock
+from stockflow.operators.stock import live_report_lines, reference_of_warehouses, report_lines, warehouse_stock
+from stockflow.runtime import stored
 from stockflow.sinks.store import read_snapshot_store
 from stockflow.sources.catalogs import active_lines, general_codes, merged_catalog, product_master_clean
 from stockflow.sources.snapshots import previous_stock_clean, scan_snapshots, snapshot_file_name
@@ -101,11 +102,12 @@ class DailyContext:
 
     @cached_property
     def live_stock(self) -> DataFrame:
-        return warehouse_stock(self.live_lines)
+        """The live report's figures, stored: every output reads them instead of the report."""
+        return stored(warehouse_stock(self.live_lines), "live-stock")
 
     @cached_property
     def live_reference(self) -> DataFrame:
-        return reference_stock(self.live_lines, self.warehouse)
+        return reference_of_warehouses(self.live_stock, self.warehouse)
 
     @cached_property
     def consolidated(self) -> DataFrame:

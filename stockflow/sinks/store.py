@@ -4,15 +4,22 @@ A day's partition is written to a hidden staging folder first and then
 renamed into place. A rename is atomic on HDFS and local file systems, so a
 crash before it leaves no visible partition and a retry simply succeeds.
 Object stores lack atomic rename: there, run one writer per store.
+
+Tables and feeds that are replaced as a whole keep each version in a folder of
+its own; a commit file, created last, names the current one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STAGING = "_staging"
 
@@ -135,17 +142,95 @@ def write_daily_snapshot(snapshot: DataFrame, store: str, day: dt.date) -> bool:
     return publish_partition(snapshot.select("codigo", "stock"), store, "snapshot_date", day.isoformat())
 
 
+# Tables that are replaced as a whole -------------------------------------
+
+
+VERSIONS, COMMITS = "_versions", "_commits"
+
+
+def _create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False if it is there already, so of several writers one wins."""
+    p, fs = _path(spark, path)
+    if fs.getUri().getScheme() == "file":
+        os.makedirs(os.path.dirname(p.toUri().getPath()), exist_ok=True)
+        try:
+            with open(p.toUri().getPath(), "x", encoding="utf-8") as f:
+                f.write(text)
+        except FileExistsError:
+            return False
+        return True
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError as e:
+        if fs.exists(p):
+            return False
+        raise e
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    return True
+
+
+def _commits(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the commits of a table, newest first."""
+    folder, fs = _path(spark, f"{path.rstrip('/')}/{COMMITS}")
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted((int(n) for n in names if n.isdigit()), reverse=True)
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the newest complete version of the table or feed at `path`.
+
+    A commit that a crash left empty counts for nothing. A path without
+    commits is a plain table.
+    """
+    for number in _commits(spark, path):
+        p, fs = _path(spark, f"{path.rstrip('/')}/{COMMITS}/{number:012d}")
+        stream = fs.open(p)
+        name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        if name.endswith("\n"):
+            return f"{path.rstrip('/')}/{VERSIONS}/{name.strip()}"
+    return path
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """The current version of the table or feed at `path`."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(current_folder(spark, path))
+
+
+def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace the table or feed at `path` by what `write(folder)` writes.
+
+    Each version has a folder of its own. The last step creates a small
+    commit file that names it; until then, and after a crash, readers get the
+    version before. Old versions stay for those who still read them, until
+    whoever owns the retention removes them.
+    """
+    version = uuid.uuid4().hex
+    write(f"{path.rstrip('/')}/{VERSIONS}/{version}")
+    number = next(iter(_commits(spark, path)), 0) + 1
+    while not _create_file(spark, f"{path.rstrip('/')}/{COMMITS}/{number:012d}", f"{version}\n"):
+        number += 1
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table; with partitions, only those present in `df`."""
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace a Parquet table as a whole; read it with `read_table`."""
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
+    replace_table(df.sparkSession, path, (writer.partitionBy(*partition_by) if partition_by else writer).parquet)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrite those partitions of a plain Parquet table that are present in `df`."""
+    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_json_feed(df: DataFrame, path: str) -> None:
-    """UTF-8 JSON Lines, null fields kept, non-ASCII text as is."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Replace a feed: UTF-8 JSON Lines, null fields kept, non-ASCII text as is."""
+    replace_table(df.sparkSession, path, df.write.option("ignoreNullFields", False).json)
 
 
 def publish_if_valid(records: DataFrame, path: str, validate) -> bool:

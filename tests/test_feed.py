@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from stockflow.plans.reports import feed_violations
-from stockflow.sinks.store import publish_if_valid
+from stockflow.sinks.store import current_folder, publish_if_valid, read_table
 
 # Made-up feed records for the tests.
 SCHEMA = (
@@ -30,19 +30,20 @@ def test_violations_one_row_per_field(spark):
 def test_clean_records_publish(spark, tmp):
     out = os.path.join(tmp, "feed")
     assert publish_if_valid(spark.createDataFrame([GOOD], SCHEMA), out, feed_violations)
-    assert spark.read.json(out).count() == 1
+    assert read_table(spark, out, "json").count() == 1
 
 
 def test_one_bad_record_blocks_and_keeps_old_feed(spark, tmp):
     out = os.path.join(tmp, "feed")
     publish_if_valid(spark.createDataFrame([GOOD], SCHEMA), out, feed_violations)
     assert not publish_if_valid(spark.createDataFrame([GOOD, BAD], SCHEMA), out, feed_violations)
-    assert [r["codigo"] for r in spark.read.json(out).collect()] == ["K1"]
+    assert [r["codigo"] for r in read_table(spark, out, "json").collect()] == ["K1"]
 
 
 def test_json_keeps_non_ascii(spark, tmp):
     out = os.path.join(tmp, "feed")
     row = ("K3", "Ñandú", "L", "", "", 1.0, 0.0, 1.0, 0, {})
     publish_if_valid(spark.createDataFrame([row], SCHEMA), out, feed_violations)
-    text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in os.listdir(out) if f.endswith(".json"))
+    folder = current_folder(spark, out)
+    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in os.listdir(folder) if f.endswith(".json"))
     assert "Ñandú" in text

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import golden
 from stockflow.plans import daily, reports
 from stockflow.plans.context import DailyContext
-from stockflow.sinks.store import read_snapshot_store
+from stockflow.sinks.store import read_snapshot_store, read_table
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +85,7 @@ def test_daily_run_twice(spark, ctx, tmp):
     snap = {r["codigo"]: r["stock"] for r in read_snapshot_store(spark, f"{tmp}/snapshots").collect()}
     assert snap == {"A1": 8, "B2": 3, "C3": 0, "D4": 0}
 
-    history = spark.read.parquet(f"{tmp}/history_report")
+    history = read_table(spark, f"{tmp}/history_report")
     trend = {r["codigo"]: r["Tendencia"] for r in history.collect()}
     assert trend == {"A1": "📈 Aumento", "B2": "↔️ Se Mantiene"}
     assert history.columns[:3] == ["codigo", "nombre", "2024-01-01"]

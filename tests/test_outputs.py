@@ -6,6 +6,7 @@ import pytest
 
 import golden
 from stockflow import jobs
+from stockflow.sinks.store import current_folder, read_table
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +19,7 @@ def folder(spark, tmp_path_factory):
 def test_consolidated_table_has_warehouse_columns_and_no_reason(spark, folder, tmp_path):
     out = f"{tmp_path}/table"
     assert jobs.consolidate_stock(spark, folder, golden.AS_OF, out).count() == 4
-    table = spark.read.parquet(out)
+    table = read_table(spark, out)
     assert "motivo" not in table.columns
     assert {r["codigo"]: (r["ATE_disponible"], r["VES_disponible"]) for r in table.collect()} == {
         "A1": (5.0, 8.0), "B2": (0.0, 3.9), "C3": (-2.5, 0.0), "D4": (0.0, 0.0),
@@ -29,14 +30,14 @@ def test_line_report_has_a_folder_per_line_in_display_order(spark, folder, tmp_p
     out = f"{tmp_path}/lines"
     rows = jobs.line_report(spark, folder, golden.AS_OF, out).orderBy("orden_reporte").collect()
     assert [(r["linea"], r["orden_reporte"], r["codigo"]) for r in rows] == [("ESCRITURA", 1, "B2"), ("ESCRITURA", 2, "A1")]
-    stored = spark.read.parquet(f"{out}/linea=ESCRITURA").collect()
+    stored = spark.read.parquet(f"{current_folder(spark, out + '/table')}/linea=ESCRITURA").collect()
     assert [(r["codigo"], r["posicion"]) for r in stored] == [("B2", 1), ("A1", 1)]
 
 
 def test_history_report_has_a_column_per_date_and_a_workbook(spark, folder, tmp_path):
     trend = jobs.history_report(spark, folder, str(tmp_path)).collect()
     assert {r["codigo"]: r["stock_ultimo"] for r in trend} == {"A1": 6.0, "B2": 0.0}
-    table = spark.read.parquet(f"{tmp_path}/table")
+    table = read_table(spark, f"{tmp_path}/table")
     assert {r["codigo"]: (r["2024-01-01"], r["2024-01-02"]) for r in table.collect()} == {"A1": (20.0, 5.0), "B2": (0.0, 3.0)}
     assert list(tmp_path.glob("workbook/*.xlsx"))
 
@@ -44,9 +45,9 @@ def test_history_report_has_a_column_per_date_and_a_workbook(spark, folder, tmp_
 def test_feeds_are_written_as_json(spark, folder, tmp_path):
     found = jobs.search_feed(spark, folder, golden.AS_OF, f"{tmp_path}/search").collect()
     assert {r["codigo"]: r["keywords"] for r in found} == {"A1": "775001 a1 azul lapiz", "B2": "1775002 775002 b2 borrador", "D4": "d4 regla"}
-    assert spark.read.json(f"{tmp_path}/search").count() == 3
+    assert read_table(spark, f"{tmp_path}/search", "json").count() == 3
     assert jobs.stock_feed(spark, folder, golden.AS_OF, f"{tmp_path}/stock").count() == 6
-    assert {r["codigo"] for r in spark.read.json(f"{tmp_path}/stock").collect()} == {"A1", "B2", "C3"}
+    assert {r["codigo"] for r in read_table(spark, f"{tmp_path}/stock", "json").collect()} == {"A1", "B2", "C3"}
 
 
 def test_an_invalid_stock_feed_leaves_the_old_one(spark, folder, tmp_path, monkeypatch):
@@ -54,12 +55,12 @@ def test_an_invalid_stock_feed_leaves_the_old_one(spark, folder, tmp_path, monke
     jobs.stock_feed(spark, folder, golden.AS_OF, out)
     monkeypatch.setattr(jobs.reports, "feed_violations", lambda records: records)
     jobs.stock_feed(spark, folder, golden.AS_OF.replace(day=7), out)
-    assert spark.read.json(out).where("codigo = 'A1'").first()["stock_referencial"] == 8
+    assert read_table(spark, out, "json").where("codigo = 'A1'").first()["stock_referencial"] == 8
 
 
 def test_quarantined_lines_have_their_own_table(spark, folder, tmp_path):
     jobs.stock_line_quarantine(spark, folder, f"{tmp_path}/bad")
-    stored = spark.read.parquet(f"{tmp_path}/bad").collect()
+    stored = read_table(spark, f"{tmp_path}/bad").collect()
     assert {r["sheet_row"]: r["reason"] for r in stored} == {4: "bad_predespacho", 6: "no_code"}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from stockflow.operators.barcodes import connected_codes
 from stockflow.operators.consolidate import consolidated_table
 from stockflow.plans.daily import OUTPUTS
 from stockflow.plans.reports import specials_by_warehouse
+from stockflow.sinks.store import read_table
 from stockflow.sinks.workbooks import export_workbooks
 from stockflow.sources.workbooks import read_workbooks
 from stockflow.streaming import reports as streams
@@ -24,13 +26,14 @@ DAY = dt.date(2024, 3, 1)
 
 def test_line_report_shows_stock_that_landed_after_an_earlier_read(spark, data_dir, tmp):
     folder = f"{tmp}/tables"
-    shutil.copytree(data_dir / "sf0.001", folder, copy_function=shutil.copyfile)
+    os.mkdir(folder)  # the data folder may be read-only, and a copied folder has its mode
+    for file in (data_dir / "sf0.001").iterdir():
+        shutil.copyfile(file, f"{folder}/{file.name}")
     before = {r["codigo"]: r["stock_referencial"] for r in jobs.line_report(spark, folder, DAY).collect()}
     rows = spark.read.parquet(f"{data_dir}/sf0.001/stock_report_rows.parquet").withColumn("disponible", F.lit("77"))
     rows.write.parquet(f"{tmp}/new")
-    shutil.copytree(f"{tmp}/new", f"{folder}/next", copy_function=shutil.copyfile)
     shutil.move(f"{folder}/stock_report_rows.parquet", f"{tmp}/old.parquet")
-    shutil.move(f"{folder}/next", f"{folder}/stock_report_rows.parquet")
+    shutil.move(f"{tmp}/new", f"{folder}/stock_report_rows.parquet")
     after = {r["codigo"]: r["stock_referencial"] for r in jobs.line_report(spark, folder, DAY).collect()}
     assert before.keys() == after.keys()
     assert set(after.values()) <= {0, 77} and set(after.values()) != set(before.values())
@@ -41,8 +44,8 @@ def test_second_day_sees_the_first_days_snapshot(spark, data_dir, tmp):
     folder, store = str(data_dir / "sf0.001"), f"{tmp}/snapshots"
     jobs.daily_run(spark, folder, DAY, f"{tmp}/1", store)
     jobs.daily_run(spark, folder, DAY + dt.timedelta(days=1), f"{tmp}/2", store)
-    first = {r["codigo"]: r["stock_referencial"] for r in spark.read.parquet(f"{tmp}/1/consolidated").collect()}
-    second = {r["codigo"]: r["stock_ayer"] for r in spark.read.parquet(f"{tmp}/2/consolidated").collect()}
+    first = {r["codigo"]: r["stock_referencial"] for r in read_table(spark, f"{tmp}/1/consolidated").collect()}
+    second = {r["codigo"]: r["stock_ayer"] for r in read_table(spark, f"{tmp}/2/consolidated").collect()}
     assert first == second and any(first.values())
 
 
@@ -64,7 +67,7 @@ def test_catching_up_gives_each_day_the_stock_of_the_day_before(spark, tmp):
 
     assert run() == {8: (6, 20, 8, 2), 9: (8, 5, 28, 20), 11: (0, 6, 8, 8)}
     assert run() == {8: (6, 20, 8, 2), 9: (8, 5, 28, 20), 11: (0, 6, 8, 8)}
-    summary = {(r["as_of"].day, r["output"]): r["rows"] for r in spark.read.parquet(f"{tmp}/out/summary").collect()}
+    summary = {(r["as_of"].day, r["output"]): r["rows"] for r in read_table(spark, f"{tmp}/out/summary").collect()}
     assert summary.keys() == {(d, o) for d in (8, 9, 11) for o in OUTPUTS}
     assert summary.items() >= {(d, o): n for d in (8, 9, 11) for o, n in {"consolidated": 4, "line_report": 2, "specials_report": 3}.items()}.items()
     # Every output of every day is what the daily job writes when it runs day by day.
@@ -78,7 +81,7 @@ def test_catching_up_gives_each_day_the_stock_of_the_day_before(spark, tmp):
             assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())), (day, name)
         books = [sorted(p.relative_to(f).as_posix() for p in Path(f).rglob("*.xlsx")) for f in (caught, daily)]
         assert books[0] == books[1] != []
-    assert "2024-01-11" in spark.read.parquet(f"{tmp}/out/as_of=2024-01-11/history_report").columns
+    assert "2024-01-11" in read_table(spark, f"{tmp}/out/as_of=2024-01-11/history_report").columns
 
 
 def test_warehouse_names_that_clash_or_have_dots(spark):

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import functions as F
 
 from stockflow.sinks import store
 
@@ -50,3 +54,33 @@ def test_staging_is_hidden_from_readers(spark, tmp):
     store.write_daily_snapshot(snap(spark, [("A", 1)]), tmp, DAY)
     os.makedirs(os.path.join(tmp, store.STAGING, "leftover"), exist_ok=True)
     assert store.read_snapshot_store(spark, tmp).count() == 1
+
+
+def test_a_crash_while_replacing_leaves_the_old_table(spark, tmp):
+    path = f"{tmp}/table"
+    store.overwrite_table(snap(spark, [("A", 1)]), path)
+
+    def crash(folder):
+        snap(spark, [("A", 2)]).write.parquet(folder)
+        raise RuntimeError("simulated crash before the commit")
+
+    with pytest.raises(RuntimeError):
+        store.replace_table(spark, path, crash)
+    assert [tuple(r) for r in store.read_table(spark, path).collect()] == [("A", 1)]
+    os.mknod(f"{path}/{store.COMMITS}/{2:012d}")  # a commit that a crash left empty
+    assert [tuple(r) for r in store.read_table(spark, path).collect()] == [("A", 1)]
+    before = store.read_table(spark, path)
+    store.overwrite_table(before.withColumn("stock", F.col("stock") + 5), path)  # from itself
+    assert [tuple(r) for r in store.read_table(spark, path).collect()] == [("A", 6)]
+    assert [tuple(r) for r in before.collect()] == [("A", 1)]
+
+
+def test_each_commit_number_has_one_writer(spark, tmp):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda i: store._create_file(spark, f"{tmp}/commits/1", f"{i}\n"), range(8)))
+    assert won.count(True) == 1
+
+
+def test_plain_tables_can_be_read(spark, tmp):
+    snap(spark, [("A", 1)]).write.parquet(f"{tmp}/plain")
+    assert store.read_table(spark, f"{tmp}/plain").count() == 1

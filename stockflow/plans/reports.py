@@ -12,12 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from stockflow import REFERENCE_WAREHOUSE
 from stockflow.functions.naming import quoted, warehouse_labels
 from stockflow.functions.keywords import search_keywords
 from stockflow.functions.naming import sheet_name, table_name
 from stockflow.operators.ordering import sequence_number
+from stockflow.operators.validation import validate_records
 from stockflow.sources.catalogs import general_codes, special_codes
 
 LINE_REPORT_COLUMNS = ("linea", "orden_reporte", "codigo", "ean", "nombre", "u_por_caja", "stock_referencial")
@@ -292,70 +294,20 @@ def explode_records(records: DataFrame) -> DataFrame:
     ).select(*FEED_FIELDS, "almacen", F.col("_s.total").alias("total"), F.col("_s.disponible").alias("disponible"))
 
 
-def _integral(c):
-    return F.coalesce((F.col(c) == F.floor(F.col(c))) & ~F.isnan(F.col(c)), F.lit(False))
-
-
-def _field_violation(records: DataFrame, field: str, kind: str):
-    dtype = dict(records.dtypes).get(field)
-    c = F.col(field)
-    if dtype is None:
-        return F.lit(field)
-    if kind == "string":
-        ok = c.isNotNull() if dtype == "string" else F.lit(False)
-    elif kind == "number":
-        if dtype in ("double", "float") or dtype.startswith("decimal"):
-            ok = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-        elif dtype in ("bigint", "int", "smallint", "tinyint"):
-            ok = c.isNotNull()
-        else:
-            ok = F.lit(False)
-    else:
-        if dtype in ("bigint", "int", "smallint", "tinyint"):
-            ok = c.isNotNull()
-        elif dtype in ("double", "float") or dtype.startswith("decimal"):
-            ok = c.isNotNull() & _integral(field)
-        else:
-            ok = F.lit(False)
-    return F.when(~F.coalesce(ok, F.lit(False)), F.lit(field))
-
-
-FIELD_KINDS = {
-    "codigo": "string",
-    "nombre": "string",
-    "linea": "string",
-    "ean": "string",
-    "ean_14": "string",
-    "precio": "number",
-    "can_kg_um": "number",
-    "u_por_caja": "integer",
-    "stock_referencial": "integer",
-}
+#: What readers of the stock feed rely on: every value is there, and numbers are numbers.
+FEED_SCHEMA = StructType(
+    [
+        *(StructField(c, StringType(), False) for c in ("codigo", "nombre", "linea", "ean", "ean_14")),
+        *(StructField(c, DoubleType(), False) for c in ("precio", "can_kg_um")),
+        *(StructField(c, LongType(), False) for c in ("u_por_caja", "stock_referencial")),
+        StructField("almacenes", MapType(StringType(), StructType([StructField(c, LongType(), False) for c in ("total", "disponible")]), False), False),
+    ]
+)
 
 
 def feed_violations(records: DataFrame, keys: Sequence[str] = ("codigo",)) -> DataFrame:
     """Every violated field of every feed record, one row per record's `keys` and campo.
 
-    Flat fields must be non-null and of their kind (text, finite number,
-    integer); `almacenes` must be a non-null map whose values carry non-null
-    integer `total` and `disponible`, reported as 'almacenes.<W>.<field>'.
+    Fields of a warehouse are reported as 'almacenes.<W>.<field>'.
     """
-    flat = [_field_violation(records, f, k) for f, k in FIELD_KINDS.items()]
-
-    def nested_problems(entry):
-        v = entry["value"]
-        return F.array(
-            *[
-                F.when(
-                    v.isNull() | v[p].isNull() | (v[p].cast("double") != F.floor(v[p].cast("double"))),
-                    F.concat(F.lit("almacenes."), entry["key"], F.lit(f".{p}")),
-                )
-                for p in ("total", "disponible")
-            ]
-        )
-
-    nested = F.when(
-        F.col("almacenes").isNull(), F.array(F.lit("almacenes"))
-    ).otherwise(F.flatten(F.transform(F.map_entries("almacenes"), nested_problems)))
-    problems = F.array_compact(F.concat(F.array(*flat), nested))
-    return records.select(*keys, F.explode(problems).alias("campo")).where(F.col("campo").isNotNull())
+    return validate_records(records, FEED_SCHEMA, keys).select(*keys, "campo")

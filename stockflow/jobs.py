@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import runtime
-from stockflow.operators import barcodes, changes, history, quality, sketches, stock
+from stockflow.operators import barcodes, changes, history, quality, rolling, sketches, stock
 from stockflow.plans import backfill, books, catch_up, daily, feed_updates, outputs, reports, valuation
 from stockflow.sinks import store as sinks
 from stockflow.plans.context import DailyContext
@@ -246,6 +246,19 @@ def stock_trend(spark: SparkSession, folder: str) -> DataFrame:
     return history.stock_trend(_series(spark, folder), TREND_POINTS)
 
 
+def rolling_trend(spark: SparkSession, folder: str, figures: str | None = None) -> DataFrame:
+    """Merge the snapshot days that have landed since the last run into stored figures per product; returns these.
+
+    Keep `figures` for all runs: then a run reads the new days' entries only.
+    """
+    figures = _out(spark, figures, "history-figures")
+    known = [snapshots.snapshot_file_name(d) for d in rolling.merged_dates(spark, figures)]
+    entries = Inputs(spark, folder).snapshot_entries
+    entries = entries.where(~F.col("file_name").isin(known)) if known else entries
+    rolling.merge_days(spark, figures, snapshots.history_series(snapshots.scan_snapshots(entries)), TREND_POINTS)
+    return rolling.rolling_figures(spark, figures, TREND_POINTS)
+
+
 def stockout_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return history.stockout_streaks(_series(spark, folder))
 

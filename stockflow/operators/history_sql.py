@@ -21,6 +21,13 @@ trend AS (
 
 STOCK_TREND_SQL = with_ctes(HISTORY_CTE, "s AS (SELECT * FROM series)", _TREND) + "SELECT * FROM trend"
 
+ROLLING_TREND_SQL = with_ctes(HISTORY_CTE, "s AS (SELECT * FROM series)", _TREND) + """
+SELECT t.*, h.* EXCLUDE (codigo) FROM trend t JOIN (
+  SELECT codigo, max(snapshot_date) FILTER (stock > 0) AS ultima_con_stock,
+         date_diff('day', max(snapshot_date) FILTER (stock > 0), (SELECT max(snapshot_date) FROM series)) AS dias,
+         CASE WHEN count(*) > 1 THEN regr_slope(stock, date_diff('day', DATE '2024-01-01', snapshot_date)) END AS pendiente
+  FROM series GROUP BY codigo) h USING (codigo)"""
+
 HISTORY_REPORT_SQL = with_ctes(
     HISTORY_CTE, MASTER_CTE, CATALOG_CTE,
     "s AS (SELECT * FROM series WHERE codigo IN (SELECT codigo FROM general_codes))", _TREND,

@@ -456,6 +456,11 @@ def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     return history.stock_cover(_complete_history(i, master).join(master.select("codigo"), "codigo", "left_semi"))
 
 
+def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Master products in the classes A, B and C by the value that left the reference warehouse."""
+    return valuation.abc_classes(stock_cover(spark, folder), catalogs.product_master_clean(Inputs(spark, folder).master))
+
+
 def stock_feed_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the feed records that each report changes into `out`; returns which products those are."""
     ctx = _context(spark, folder, None)

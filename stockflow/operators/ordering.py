@@ -54,6 +54,21 @@ def sequence_number(
     )
 
 
+def running_total(df: DataFrame, order: Sequence[str | Column], value: str, slices: int | None = None) -> DataFrame:
+    """Add `puesto` = 1..n over all rows in `order`, and `hasta`, the sum of `value` up to and including the row.
+
+    `order` must be a total order. Rows are cut into slices like in
+    `sequence_number`, so no task holds the whole table.
+    """
+    ranged = cut_lineage(df.repartitionByRange(slices or _slice_count(df), *order).withColumn("_slice", F.spark_partition_id()))
+    sums = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))  # one row for each slice
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_total"))
+    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = ranged.withColumns({"_n": F.count(F.lit(1)).over(within), "_part": F.sum(value).over(within)}).join(before, "_slice")
+    return numbered.withColumns({"puesto": F.col("_before") + F.col("_n"), "hasta": F.col("_total") + F.col("_part")}).drop("_slice", "_before", "_total", "_n", "_part")
+
+
 def first_by_key(df: DataFrame, keys: Sequence[str], order: str | Column, columns: Sequence[str]) -> DataFrame:
     """One row per key: the columns of its row with the smallest `order`.
 

@@ -76,3 +76,13 @@ SELECT d.fecha AS as_of, s.src_row, s.codigo, k.nombre, coalesce(k.u_por_caja, 0
        coalesce(k.ves - k.ayer, 0) AS Diferencia_Hoy_Ayer
 FROM days d CROSS JOIN catalog s LEFT JOIN known k ON k.fecha = d.fecha AND k.codigo = s.codigo
 WHERE s.source = 'special'"""
+
+ABC_CLASSES_SQL = STOCK_COVER_SQL.replace("SELECT *, greatest(stock, 0)", ", cover AS (SELECT *, greatest(stock, 0)") + """),
+valued AS (SELECT codigo, salidas * greatest(coalesce(precio, 0), 0) AS valor FROM cover JOIN master USING (codigo)),
+ranked AS (
+  SELECT codigo, valor, row_number() OVER w AS puesto, sum(valor) OVER w AS hasta, sum(valor) OVER () AS total
+  FROM valued WINDOW w AS (ORDER BY valor DESC, codigo ROWS UNBOUNDED PRECEDING)
+)
+SELECT codigo, puesto, valor, hasta / nullif(total, 0) AS acumulado,
+       CASE WHEN valor = 0 THEN 'C' WHEN (hasta - valor) / total < 0.8 THEN 'A' WHEN (hasta - valor) / total < 0.95 THEN 'B' ELSE 'C' END AS clase
+FROM ranked"""

@@ -76,7 +76,7 @@ def test_catching_up_gives_each_day_the_stock_of_the_day_before(spark, tmp):
         jobs.daily_run(spark, f"{tmp}/tables", dt.date(2024, 1, day), daily, f"{tmp}/daily/store")
         for name in ("consolidated", "history_report", "line_report", "specials_report", "search_feed", "stock_feed", "stage_counts"):
             kind = "json" if name.endswith("feed") else "parquet"
-            found, wanted = (spark.read.format(kind).load(f"{folder}/{name}") for folder in (caught, daily))
+            found, wanted = (read_table(spark, f"{folder}/{name}", kind) for folder in (caught, daily))
             assert found.columns == wanted.columns, (day, name)
             assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect())), (day, name)
         books = [sorted(p.relative_to(f).as_posix() for p in Path(f).rglob("*.xlsx")) for f in (caught, daily)]

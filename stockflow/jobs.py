@@ -104,8 +104,8 @@ def late_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows = Inputs(spark, folder).stock_rows
-    lines = stock_report.typed_lines(rows)
-    return quality.report_summary(rows, stock.warehouse_stock(lines), stock.reference_stock(lines))
+    figures = runtime.stored(stock.warehouse_stock(stock_report.typed_lines(rows)), "warehouse-stock")
+    return quality.report_summary(rows, figures, stock.reference_of_warehouses(figures))
 
 
 def intraday_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,13 +229,8 @@ def snapshot_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.snapshot_calendar(Inputs(spark, folder).snapshot_entries)
 
 
-def _series(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-day history, materialized once in the checkpoint folder.
-
-    History jobs read the calendar of dates first and the series after; the
-    checkpoint keeps both from re-reading and re-parsing the snapshot files.
-    """
-    return runtime.cut_lineage(snapshots.history_series(_history(spark, folder)))
+def _dates(spark: SparkSession, folder: str) -> list[dt.date]:
+    return snapshots.landed_dates(Inputs(spark, folder).snapshot_entries)
 
 
 def history_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +238,7 @@ def history_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return history.stock_trend(_series(spark, folder), TREND_POINTS)
+    return history.stock_trend(_history(spark, folder), TREND_POINTS, _dates(spark, folder))
 
 
 def rolling_trend(spark: SparkSession, folder: str, figures: str | None = None) -> DataFrame:
@@ -260,15 +255,15 @@ def rolling_trend(spark: SparkSession, folder: str, figures: str | None = None)
 
 
 def stockout_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    return history.stockout_streaks(_series(spark, folder))
+    return history.stockout_streaks(history_series(spark, folder), _dates(spark, folder))
 
 
 def days_since_last_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return history.days_since_last_stock(_series(spark, folder))
+    return history.days_since_last_stock(history_series(spark, folder), _dates(spark, folder))
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return history.history_gaps(_series(spark, folder))
+    return history.history_gaps(history_series(spark, folder), _dates(spark, folder))
 
 
 def stock_trend_slope(spark: SparkSession, folder: str) -> DataFrame:

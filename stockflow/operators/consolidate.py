@@ -89,7 +89,7 @@ def consolidate(
 ) -> DataFrame:
     """Join cleaned inputs into one row per master code.
 
-    `master` is product_master_clean, `catalog` merged_catalog,
+    `master` is product_master_clean, `catalog` catalog_rows,
     `live_reference` the reference stock (codigo, stock_referencial) of the
     live report, `history` scanned snapshots (snapshot_date, codigo, stock)
     and `previous` the previous run's (codigo, stock), if any. Stock of codes

@@ -18,7 +18,7 @@ from stockflow.operators.consolidate import consolidate
 from stockflow.operators.stock import live_report_lines, reference_of_warehouses, report_lines, warehouse_stock
 from stockflow.runtime import stored
 from stockflow.sinks.store import read_snapshot_store
-from stockflow.sources.catalogs import active_lines, general_codes, merged_catalog, product_master_clean
+from stockflow.sources.catalogs import active_lines, catalog_rows, general_codes, product_master_clean
 from stockflow.sources.snapshots import previous_stock_clean, scan_snapshots, snapshot_file_name
 from stockflow.sources.stock_report import typed_lines
 from stockflow.sources.tables import Inputs
@@ -59,7 +59,7 @@ class DailyContext:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return merged_catalog(self.inputs.general, self.inputs.special)
+        return catalog_rows(self.inputs.general, self.inputs.special)
 
     @cached_property
     def general(self) -> DataFrame:

@@ -65,7 +65,6 @@ def _catalog_rows(raw: DataFrame, source: str) -> DataFrame:
     return raw.select(
         F.lit(source).alias("source"),
         F.col("src_row").cast("bigint").alias("src_row"),
-        F.lit(0 if source == "general" else 1).alias("_source_rank"),
         normalize_code("codigo").alias("codigo"),
         orden.alias("orden"),
         u_por_caja.alias("u_por_caja"),
@@ -81,14 +80,18 @@ def merged_catalog(general: DataFrame, special: DataFrame) -> DataFrame:
     catalogs keeps its general row. Catalog names and lines are not carried:
     the master's values win downstream.
     """
-    rows = _catalog_rows(general, "general").unionByName(_catalog_rows(special, "special"))
-    numbered = sequence_number(rows, ["_source_rank", "src_row"], name="prioridad")
+    numbered = sequence_number(catalog_rows(general, special), ["source", "src_row"], name="prioridad")
     return numbered.select("source", "src_row", "prioridad", "codigo", "orden", "u_por_caja", "motivo")
 
 
+def catalog_rows(general: DataFrame, special: DataFrame) -> DataFrame:
+    """The rows of `merged_catalog` without their numbers, which take a shuffle."""
+    return _catalog_rows(general, "general").unionByName(_catalog_rows(special, "special"))
+
+
 def catalog_by_code(catalog: DataFrame) -> DataFrame:
-    """One catalog row per code: the one with the smallest prioridad."""
-    return first_by_key(catalog, ["codigo"], "prioridad", ["orden", "u_por_caja", "motivo", "source"])
+    """One catalog row per code: its first general row, or else its first special one."""
+    return first_by_key(catalog, ["codigo"], F.struct("source", "src_row"), ["orden", "u_por_caja", "motivo", "source"])
 
 
 def general_codes(catalog: DataFrame) -> DataFrame:

@@ -35,8 +35,16 @@ def scan_snapshots(entries: DataFrame) -> DataFrame:
     Exact repeated rows (a file landed twice) count once. Two keys that clean
     to the same code give two rows.
     """
-    distinct = entries.select("file_name", "codigo", "stock").distinct()
-    return distinct.select(
+    return _valid(entries.select("file_name", "codigo", "stock").distinct())
+
+
+def landed_dates(entries: DataFrame) -> list[dt.date]:
+    """Dates that `scan_snapshots` has rows for, ascending; repeats needn't be removed to find them."""
+    return sorted(r[0] for r in _valid(entries).select("snapshot_date").distinct().collect())
+
+
+def _valid(entries: DataFrame) -> DataFrame:
+    return entries.select(
         snapshot_file_date("file_name").alias("snapshot_date"),
         normalize_code("codigo").alias("codigo"),
         json_stock_value("stock").alias("stock"),

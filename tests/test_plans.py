@@ -41,10 +41,20 @@ def test_history_lookup_reaches_the_scan(spark, data_dir):
 
 
 def test_live_report_filter_reaches_the_scan(spark, data_dir):
-    plan = plan_of(DailyContext(spark, str(data_dir / "sf0.001"), jobs.RUN_DATE).consolidated)
+    plan = plan_of(DailyContext(spark, str(data_dir / "sf0.001"), jobs.RUN_DATE).live_lines)
     assert "PushedFilters: [IsNotNull(captured_at), GreaterThanOrEqual(captured_at" in plan
 
 
+def test_consolidation_reads_the_stored_live_stock_not_the_report(spark, data_dir):
+    plan = plan_of(DailyContext(spark, str(data_dir / "sf0.001"), jobs.RUN_DATE).consolidated)
+    assert "live-stock" in plan and "stock_report_rows" not in plan
+
+
+def test_trend_is_one_aggregation_over_the_entries(spark, data_dir):
+    plan = plan_of(jobs.stock_trend(spark, str(data_dir / "sf0.001")))
+    assert plan.count("FileScan parquet") == 1 and "ExistingRDD" not in plan
+
+
 def test_scan_reads_only_used_columns(spark, data_dir):
     plan = plan_of(jobs.reference_stock(spark, str(data_dir / "sf0.001")))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]

@@ -14,9 +14,10 @@ from stockflow import jobs
 from stockflow.functions.naming import warehouse_labels
 from stockflow.operators.barcodes import connected_codes
 from stockflow.operators.consolidate import consolidated_table
+from stockflow.operators.history import history_table, history_tables
 from stockflow.plans.daily import OUTPUTS
 from stockflow.plans.reports import specials_by_warehouse
-from stockflow.sinks.store import read_table
+from stockflow.sinks.store import read_table, replace_tables
 from stockflow.sinks.workbooks import export_workbooks
 from stockflow.sources.workbooks import read_workbooks
 from stockflow.streaming import reports as streams
@@ -130,3 +131,30 @@ def test_late_and_split_reports_lose_nothing(spark, tmp):
     assert sorted(map(tuple, bad)) == [(3, 1), (5, 1)]
     feed = streams.reference_feed(spark, f"{tmp}/feed").select("report_id", "codigo", "stock_referencial").collect()
     assert sorted(map(tuple, feed)) == [(3, "K1", 0), (3, "K2", 4), (5, "K1", 0), (5, "K3", 6)]
+
+
+def test_history_tables_of_several_runs_are_those_of_each_run(spark):
+    def day(n):
+        return dt.date(2024, 1, n)
+
+    entries = [("K1", day(1), 4.0), ("K1", day(3), 6.0), ("K2", day(2), 5.0), ("K3", day(3), 1.0)]
+    series = spark.createDataFrame(entries, "codigo string, snapshot_date date, stock double")
+    master = spark.createDataFrame([("K1", "one"), ("K2", None)], "codigo string, nombre string")
+    dates = {day(2): [day(1), day(2)], day(3): [day(1), day(2), day(3)]}
+    together = history_tables(series, dates, master, points=2)
+    for run, own in dates.items():
+        wanted = history_table(series.where(F.col("snapshot_date").isin(own)), own, master, points=2)
+        assert sorted(map(str, together.where(F.col("as_of") == run).select(*wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_one_write_replaces_the_tables_of_several_days(spark, tmp):
+    def write(rows, kind):
+        found = spark.createDataFrame(rows, "as_of date, linea string, n long")
+        return replace_tables(found, "as_of", tmp, kind, kind, ["linea"] if kind == "parquet" else [])
+
+    one, two = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    for kind in ("parquet", "json"):
+        assert write([(one, "A", 1), (one, "B", 2), (two, "A", 3)], kind) == {"2024-01-01": 2, "2024-01-02": 1}
+        assert write([(two, "A", 4)], kind) == {"2024-01-02": 1} and write([], kind) == {}
+        found = {d: sorted(tuple(r) for r in read_table(spark, f"{tmp}/as_of=2024-01-0{d}/{kind}", kind).select("linea", "n").collect()) for d in (1, 2)}
+        assert found == {1: [("A", 1), ("B", 2)], 2: [("A", 4)]}

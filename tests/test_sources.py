@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 
+from stockflow import runtime
 from stockflow.functions.columns import CATALOG_HEADERS, MASTER_HEADERS, drop_flags, standardize_columns
 from stockflow.sources.catalogs import product_master_clean
 from stockflow.sources.manifest import file_manifest
-from stockflow.sources.snapshots import read_previous_stock_file, read_snapshot_files, scan_snapshots
+from stockflow.sources.snapshots import history_series, read_previous_stock_file, read_snapshot_files, scan_history, scan_snapshots
 
 
 def write(folder, name, text):
@@ -63,3 +64,12 @@ def test_file_manifest_sizes_and_names(spark, tmp):
     assert (rows["top.txt"]["size"], rows["top.txt"]["tamano"]) == (0, "0B")
     assert (rows["a/inner.txt"]["size"], rows["a/inner.txt"]["tamano"]) == (1536, "1.50KB")
     assert rows["top.txt"]["md5"] == "d41d8cd98f00b204e9800998ecf8427e"
+
+
+def test_long_histories_are_aggregated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2)
+    entries = [("stock_snapshot_2024-01-01.json", f" K{i % 7}", str(i)) for i in range(20)]
+    series = history_series(scan_history(spark.createDataFrame(entries, "file_name string, codigo string, stock string")))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and ", 10)" in plan
+    assert {r["codigo"]: r["stock"] for r in series.collect()}["K0"] == 7.0

@@ -73,3 +73,9 @@ def test_long_histories_are_aggregated_in_more_tasks(spark, monkeypatch):
     plan = series._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and ", 10)" in plan
     assert {r["codigo"]: r["stock"] for r in series.collect()}["K0"] == 7.0
+
+
+def test_tasks_of_a_history_do_not_grow_with_it(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    entries = spark.createDataFrame([("stock_snapshot_2024-01-01.json", f"K{i}", "1") for i in range(20)], "file_name string, codigo string, stock string")
+    assert scan_history(entries).rdd.getNumPartitions() == 2  # else partitions are joined until each core has one

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.history import SLOPE_ORIGIN, snapshot_dates, stock_trend
-from stockflow.runtime import stored
+from stockflow.runtime import spread, stored
 from stockflow.sinks.store import current_folder, exists, replace_table
 
 SUMS = ("puntos", "x", "y", "xy", "xx")
@@ -58,9 +58,11 @@ def merge_days(spark: SparkSession, path: str, series: DataFrame, points: int =
     if not new:
         return []
     dates = sorted([*known, *new])
-    figures = figures_of(series)
+    figures, rows = figures_of(series), series.count()
     if known:
-        figures = figures.unionByName(spark.read.schema(FIGURES).parquet(f"{current_folder(spark, path)}/products"))
+        before = spark.read.schema(FIGURES).parquet(f"{current_folder(spark, path)}/products")
+        figures, rows = figures.unionByName(before), rows + before.count()
+    figures = spread(figures, rows, "codigo")
 
     def write(folder: str) -> None:
         merged(figures, dates[-points:][0]).write.parquet(f"{folder}/products")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockflow import REFERENCE_WAREHOUSE
 from stockflow.functions.text import is_number, normalize_code, strip_text, truncate, utc_date
 from stockflow.operators.stock import is_reference
+from stockflow.runtime import spread
 from stockflow.sources.stock_report import LINE_KEY, QUANTITIES, distinct_lines, has_key
 
 
@@ -45,7 +46,8 @@ def report_summary(rows: DataFrame, stock: DataFrame, reference: DataFrame) -> D
     same rows; products and warehouses are counted from them instead of with
     distinct counts over the lines.
     """
-    lines = distinct_lines(rows, ["captured_at", "codigo", "almacen", *QUANTITIES])
+    columns = ["captured_at", "codigo", "almacen", *QUANTITIES]
+    lines = distinct_lines(spread(rows.select(*LINE_KEY, *columns), rows.count(), *LINE_KEY), columns)
     kept = has_key(normalize_code("codigo"), strip_text("almacen"))
     junk = sum(F.when(~is_number(q), 1).otherwise(0) for q in QUANTITIES)
     per_line = lines.groupBy("report_id").agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 
 from stockflow import runtime
 from stockflow.functions.columns import CATALOG_HEADERS, MASTER_HEADERS, drop_flags, standardize_columns
@@ -79,3 +80,9 @@ def test_tasks_of_a_history_do_not_grow_with_it(spark, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
     entries = spark.createDataFrame([("stock_snapshot_2024-01-01.json", f"K{i}", "1") for i in range(20)], "file_name string, codigo string, stock string")
     assert scan_history(entries).rdd.getNumPartitions() == 2  # else partitions are joined until each core has one
+
+
+def test_a_task_holds_few_entries_of_a_history(spark):
+    entries = spark.range(350_000).select(F.lit("stock_snapshot_2024-01-01.json").alias("file_name"), F.concat(F.lit("K"), "id").alias("codigo"), F.lit("1").alias("stock"))
+    sizes = [r["count"] for r in scan_history(entries).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 350_000 and max(sizes) < 120_000

@@ -76,6 +76,16 @@ def test_long_histories_are_aggregated_in_more_tasks(spark, monkeypatch):
     assert {r["codigo"]: r["stock"] for r in series.collect()}["K0"] == 7.0
 
 
+def test_entries_of_a_history_are_placed_without_their_names(spark):
+    """Made-up entries: a repeat, a code in two spellings, and a file name with a line break at its end."""
+    day = "stock_snapshot_2024-01-01.json"
+    rows = [(day, "K1", "1"), (day, "K1", "1"), (day, " K1", "1"), (f"{day}\n", "K1", "1"), ("other.json", "K1", "1")]
+    history = scan_history(spark.createDataFrame(rows, "file_name string, codigo string, stock string"))
+    assert [(str(r["snapshot_date"]), r["codigo"], r["stock"]) for r in history.collect()] == [("2024-01-01", "K1", 1)] * 3
+    below = history._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1].splitlines()[1]
+    assert "snapshot_date" in below and "file_name" not in below
+
+
 def test_tasks_of_a_history_do_not_grow_with_it(spark, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
     entries = spark.createDataFrame([("stock_snapshot_2024-01-01.json", f"K{i}", "1") for i in range(20)], "file_name string, codigo string, stock string")

@@ -80,6 +80,7 @@ def test_stock_feed_map(ctx):
 
 def test_daily_run_twice(spark, ctx, tmp):
     outcomes = {o.output: o for o in daily.daily_run(ctx, tmp)}
+    assert all("/history-" in file for file in ctx.history.inputFiles())  # parsed once for all that read it
     assert {o.status for o in outcomes.values()} == {"written"}
     assert outcomes["snapshot"].rows == 4
     snap = {r["codigo"]: r["stock"] for r in read_snapshot_store(spark, f"{tmp}/snapshots").collect()}
